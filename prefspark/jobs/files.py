@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefspark.jobs.common import out_path, table
-from prefspark.jobs.pairs import stem_sample_templated
+from prefspark.jobs.pairs import RATED_KEEP_SQL, STEM_SAMPLE_TEMPLATED_SQL, stem_sample_templated
 from prefspark.operators import filters, pairs
 from prefspark.operators.upsert import merge_latest, read_current
 from prefspark.plans.jsonl import OUT_NAME, templated_lines
@@ -82,3 +82,35 @@ def upsert_stem_pairs_table(spark: SparkSession, tables: str) -> DataFrame:
 def _tag(tables: str) -> str:
     """A short, stable name for an input folder, so each input gets its own table."""
     return hashlib.md5(tables.rstrip("/").encode()).hexdigest()[:12]
+
+
+# Reference SQL (DuckDB) for the file jobs, used by the tests.
+TEMPLATE_JSONL_QUARANTINED_SQL = """
+WITH c AS (
+  SELECT file, line_no,
+         CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+              WHEN NOT json_valid(line) THEN 'malformed'
+              WHEN json_type(CASE WHEN json_valid(line) THEN line END) <> 'OBJECT'
+                THEN 'not_object'
+              WHEN json_type(CASE WHEN json_valid(line) THEN line END, '$.prompt') IS NULL
+                THEN 'no_prompt'
+              ELSE 'ok' END AS status,
+         CASE WHEN json_valid(line) THEN line END AS doc
+  FROM raw_lines)
+SELECT file, line_no, status,
+       CASE WHEN status = 'ok' AND json_type(doc, '$.prompt') <> 'NULL' THEN
+         '<|im_start|>user' || chr(10) ||
+         CASE WHEN json_type(doc, '$.prompt') = 'VARCHAR' THEN json_extract_string(doc, '$.prompt')
+              ELSE json_extract(doc, '$.prompt')::VARCHAR END ||
+         '<|im_end|>' || chr(10) || '<|im_start|>assistant' || chr(10) END AS prompt
+FROM c WHERE status <> 'blank'"""
+
+WRITE_PAIRS_JSONL_SQL = """
+SELECT pair_id, input AS prompt, accepted AS chosen, rejected FROM code_pairs"""
+
+EXPORT_TEMPLATED_SAMPLE_JSONL_SQL = f"""
+SELECT prompt, chosen, rejected FROM ({STEM_SAMPLE_TEMPLATED_SQL})"""
+
+UPSERT_STEM_PAIRS_TABLE_SQL = f"""
+SELECT DISTINCT pair_id, prompt, chosen, rejected, rating, rejected_rating
+FROM rated_pairs WHERE {RATED_KEEP_SQL}"""

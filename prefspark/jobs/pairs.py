@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefspark.functions.template import chat_template
-from prefspark.functions.topic import topic_match
+from prefspark.functions.topic import DEFAULT_KEYWORDS, topic_match
 from prefspark.jobs.common import out_path, table
 from prefspark.operators import filters, pairs, ranking
 from prefspark.operators.ordering import preview, report, seeded_shuffle, shuffled_sample
@@ -165,3 +165,145 @@ def topic_flag(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each rated prompt is on topic."""
     df = table(spark, tables, "rated_pairs")
     return df.select("pair_id", topic_match("prompt").alias("is_topic"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the jobs above. The keyword test lower-cases like Python
+# and Java do: DuckDB folds a dotted capital I to a plain "i", Spark to "i"
+# plus a combining dot, so the SQL spells that out first. NaN is tested by its
+# text form, because DuckDB can fold isnan() to false once a column has been
+# filtered on IS NOT NULL.
+KEYWORDS_SQL = "[" + ", ".join("'" + k.replace("'", "''") + "'" for k in DEFAULT_KEYWORDS) + "]"
+
+
+def topic_sql(x: str) -> str:
+    lowered = f"lower(replace({x}, 'İ', 'i' || chr(775)))"
+    return (f"coalesce(len(list_filter({KEYWORDS_SQL}, lambda k: contains({lowered}, k))) > 0,"
+            " false)")
+
+
+TEMPLATE_SQL = ("'<|im_start|>user' || chr(10) || {x} || '<|im_end|>' || chr(10) || "
+                 "'<|im_start|>assistant' || chr(10)")
+
+RATED_KEEP_SQL = (
+    f"{topic_sql('prompt')} AND rating IS NOT NULL AND lower((rating)::VARCHAR) <> 'nan' "
+    "AND rating >= 4.0::DOUBLE AND rejected_rating IS NOT NULL "
+    "AND lower((rating - rejected_rating)::VARCHAR) <> 'nan' AND rating - rejected_rating >= 0.5::DOUBLE")
+
+FILTER_RATED_PAIRS_SQL = f"SELECT * FROM rated_pairs WHERE {RATED_KEEP_SQL}"
+
+TOPIC_FLAG_SQL = f"SELECT pair_id, {topic_sql('prompt')} AS is_topic FROM rated_pairs"
+
+
+def shuffled_sql(id_col: str) -> str:
+    return (f"row_number() OVER (ORDER BY md5('42:shuffle:' || {id_col}::VARCHAR), "
+            f"{id_col}) - 1")
+
+
+PREPARE_RATED_STEM_PAIRS_SQL = f"""
+SELECT {shuffled_sql('pair_id')} AS position, pair_id, prompt, chosen, rejected
+FROM rated_pairs WHERE {RATED_KEEP_SQL}"""
+
+STEM_SAMPLE_TEMPLATED_SQL = f"""
+SELECT position, pair_id, {TEMPLATE_SQL.format(x='prompt')} AS prompt, chosen, rejected
+FROM ({PREPARE_RATED_STEM_PAIRS_SQL}) WHERE position < 50"""
+
+PREPARE_CODE_PAIRS_SQL = f"""
+SELECT pair_id, {shuffled_sql('pair_id')} AS position, input AS prompt,
+       accepted AS chosen, rejected
+FROM code_pairs"""
+
+SHUFFLE_POSITIONS_SQL = f"SELECT pair_id, {shuffled_sql('pair_id')} AS position FROM code_pairs"
+
+PREVIEW_FIRST_SQL = f"""
+SELECT pair_id, prompt, chosen, rejected FROM ({PREPARE_CODE_PAIRS_SQL}) WHERE position = 0"""
+
+_LABEL_SQL = """comparison_id, history AS prompt,
+       CASE WHEN labels = 1 THEN human_ref_B ELSE human_ref_A END AS chosen,
+       CASE WHEN labels = 1 THEN human_ref_A ELSE human_ref_B END AS rejected"""
+
+PREPARE_LABELLED_PAIRS_SQL = f"""
+SELECT {_LABEL_SQL}, {shuffled_sql('comparison_id')} AS position FROM labelled_pairs"""
+
+CHAT_TEMPLATE_PROMPTS_SQL = f"""
+SELECT comparison_id, {TEMPLATE_SQL.format(x='prompt')} AS prompt, chosen, rejected
+FROM (SELECT {_LABEL_SQL} FROM labelled_pairs)"""
+
+CAP_SAMPLE_SQL = f"""
+SELECT * FROM (
+  SELECT comparison_id, {shuffled_sql('comparison_id')} AS position, history,
+         human_ref_A, human_ref_B, labels
+  FROM labelled_pairs) WHERE position < 1000"""
+
+SCORED_ANSWERS_SQL = """
+SELECT question_id, idx, a.answer_id AS answer_id, a.pm_score AS pm_score, a.text AS text,
+       row_number() OVER (PARTITION BY question_id ORDER BY a.pm_score DESC, idx) - 1 AS rank,
+       count(*) OVER (PARTITION BY question_id) AS n
+FROM (SELECT question_id, unnest(answers) AS a,
+             unnest(generate_series(0, len(answers) - 1)) AS idx FROM qa_threads)
+WHERE a.pm_score IS NOT NULL AND lower((a.pm_score)::VARCHAR) <> 'nan'"""
+
+RANK_ANSWERS_SQL = f"""
+SELECT question_id, rank::INTEGER AS rank, idx::INTEGER AS list_index, answer_id, pm_score,
+       text
+FROM ({SCORED_ANSWERS_SQL})"""
+
+ANSWERED_KEEP_SQL = (
+    f"{topic_sql('question')} AND len(list_filter(coalesce(answers, []), lambda a: "
+    "a.pm_score IS NOT NULL AND lower((a.pm_score)::VARCHAR) <> 'nan')) >= 2")
+
+FILTER_ANSWERED_QUESTIONS_SQL = f"SELECT * FROM qa_threads WHERE {ANSWERED_KEEP_SQL}"
+
+_STACK_TRIPLES_SQL = f"""
+SELECT q.question_id, q.question AS prompt, top.text AS chosen, pick.text AS rejected
+FROM (SELECT * FROM qa_threads WHERE {ANSWERED_KEEP_SQL}) q
+JOIN ({SCORED_ANSWERS_SQL}) top ON top.question_id = q.question_id AND top.rank = 0
+JOIN ({SCORED_ANSWERS_SQL}) pick ON pick.question_id = q.question_id
+ AND pick.rank = 1 + (('0x' || substr(md5('42:pick:' || q.question_id::VARCHAR), 1, 15))
+                      ::BIGINT % (pick.n - 1))"""
+
+PREPARE_STACK_PAIRS_SQL = f"""
+SELECT question_id, {shuffled_sql('question_id')} AS position, prompt, chosen, rejected
+FROM ({_STACK_TRIPLES_SQL})"""
+
+_SCORE_RULE_SQL = "score_0 > score_1 AND lower((score_0)::VARCHAR) <> 'nan' AND lower((score_1)::VARCHAR) <> 'nan'"
+
+ANNOTATE_SCORE_PAIRS_LENIENT_SQL = f"""
+SELECT comparison_id, score_0, score_1, question.full_text AS prompt,
+       CASE WHEN {_SCORE_RULE_SQL} THEN answer_0 ELSE answer_1 END AS chosen,
+       CASE WHEN {_SCORE_RULE_SQL} THEN answer_1 ELSE answer_0 END AS rejected
+FROM scored_comparisons WHERE score_0 IS NOT NULL AND score_1 IS NOT NULL"""
+
+MIXED_SOURCE_PAIRS_SQL = f"""
+WITH u AS (
+  SELECT 'multi' AS source, question_id AS row_id, prompt, chosen, rejected
+  FROM ({_STACK_TRIPLES_SQL})
+  UNION ALL
+  SELECT 'rated', pair_id, prompt, chosen, rejected FROM rated_pairs WHERE {RATED_KEEP_SQL}
+  UNION ALL
+  SELECT 'renamed', pair_id, input, accepted, rejected FROM code_pairs
+  UNION ALL
+  SELECT 'labelled', comparison_id, prompt, chosen, rejected
+  FROM (SELECT {_LABEL_SQL} FROM labelled_pairs)
+  UNION ALL
+  SELECT 'scored', comparison_id, prompt, chosen, rejected
+  FROM ({ANNOTATE_SCORE_PAIRS_LENIENT_SQL})
+  UNION ALL
+  SELECT 'chat', record_id, prompt, chosen[2].content, rejected[2].content FROM chat_prefs
+  WHERE len(chosen) >= 2 AND len(rejected) >= 2)
+SELECT source, row_id,
+       row_number() OVER (ORDER BY md5('42:shuffle:' || source || ':' || row_id::VARCHAR),
+                          source, row_id) - 1 AS position,
+       prompt, chosen, rejected
+FROM u"""
+
+PREPARE_PAIRS_DISPATCH_SQL = f"""
+SELECT position, prompt, chosen, rejected FROM ({PREPARE_RATED_STEM_PAIRS_SQL})"""
+
+CHAT_TRIPLES_SQL = """
+SELECT record_id, prompt, chosen[2].content AS chosen, rejected[2].content AS rejected
+FROM chat_prefs
+WHERE chosen IS NOT NULL AND rejected IS NOT NULL AND len(chosen) >= 2 AND len(rejected) >= 2"""
+
+RATED_TRIPLES_SQL = f"""
+SELECT pair_id, prompt, chosen, rejected FROM rated_pairs WHERE {RATED_KEEP_SQL}"""

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from prefspark.functions.text import dataset_name, is_blank, token_count
 from prefspark.functions.topic import DEFAULT_KEYWORDS, keyword_hits
 from prefspark.jobs.common import out_path, table
+from prefspark.jobs.pairs import (
+    ANSWERED_KEEP_SQL, RATED_KEEP_SQL, KEYWORDS_SQL, SCORED_ANSWERS_SQL, topic_sql)
 from prefspark.operators import filters, pairs
 from prefspark.operators.ranking import top_two_tied
 from prefspark.operators.tokens import piece_lookups
-from prefspark.sources.jsonl import line_status, BLANK, MALFORMED, NOT_OBJECT, INCOMPLETE, OK
+from prefspark.sources.jsonl import BLANK, INCOMPLETE, MALFORMED, NOT_OBJECT, OK, line_status
 
 
 def _count_if(cond) -> F.Column:
@@ -222,3 +224,150 @@ def quarantine_unusable_rows(spark: SparkSession, tables: str) -> DataFrame:
     for part in results[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+def _count_sql(cond: str) -> str:
+    return f"sum(CASE WHEN {cond} THEN 1 ELSE 0 END)::BIGINT"
+
+
+_RATED_TESTS = {
+    "on_topic": topic_sql("prompt"),
+    "rated": "rating IS NOT NULL AND lower((rating)::VARCHAR) <> 'nan' AND rating >= 4.0::DOUBLE",
+    "gapped": ("rating IS NOT NULL AND rejected_rating IS NOT NULL AND "
+               "lower((rating - rejected_rating)::VARCHAR) <> 'nan' AND rating - rejected_rating >= 0.5::DOUBLE"),
+}
+
+FILTER_YIELD_BY_SOURCE_SQL = f"""
+SELECT source, count(*)::BIGINT AS rows,
+       {_count_sql(_RATED_TESTS['on_topic'])} AS on_topic,
+       {_count_sql(_RATED_TESTS['rated'])} AS rated,
+       {_count_sql(_RATED_TESTS['gapped'])} AS gapped,
+       {_count_sql(RATED_KEEP_SQL)} AS kept
+FROM rated_pairs GROUP BY source"""
+
+TOPIC_KEYWORD_HITS_SQL = f"""
+SELECT r.source, k.keyword,
+       {_count_sql("contains(lower(replace(r.prompt, 'İ', 'i' || chr(775))), k.keyword)")}
+         AS prompts
+FROM rated_pairs r CROSS JOIN (SELECT unnest({KEYWORDS_SQL}) AS keyword) k
+GROUP BY r.source, k.keyword"""
+
+_TWO_SCORED = ("len(list_filter(coalesce(answers, []), lambda a: a.pm_score IS NOT NULL "
+               "AND lower((a.pm_score)::VARCHAR) <> 'nan')) >= 2")
+
+ANSWERED_QUESTION_YIELD_BY_SITE_SQL = f"""
+WITH top2 AS (
+  SELECT question_id, max(pm_score) FILTER (WHERE rank = 0) AS s0,
+         max(pm_score) FILTER (WHERE rank = 1) AS s1
+  FROM ({SCORED_ANSWERS_SQL}) GROUP BY question_id)
+SELECT site, count(*)::BIGINT AS questions,
+       {_count_sql(topic_sql('question'))} AS on_topic,
+       {_count_sql(_TWO_SCORED)} AS two_scored,
+       {_count_sql(ANSWERED_KEEP_SQL)} AS kept,
+       {_count_sql(ANSWERED_KEEP_SQL + ' AND t.s0 = t.s1')} AS tied_top
+FROM qa_threads q LEFT JOIN top2 t USING (question_id) GROUP BY site"""
+
+SCORED_TIE_COUNTS_SQL = """
+SELECT question.dataset AS dataset,
+       CASE WHEN score_0 IS NULL OR score_1 IS NULL THEN 'null_score'
+            WHEN lower((score_0)::VARCHAR) = 'nan' OR lower((score_1)::VARCHAR) = 'nan' THEN 'nan'
+            WHEN score_0 > score_1 THEN 'answer_0'
+            WHEN score_0 = score_1 THEN 'tie' ELSE 'answer_1' END AS outcome,
+       count(*)::BIGINT AS rows
+FROM scored_comparisons GROUP BY ALL"""
+
+LABEL_POLARITY_COUNTS_SQL = f"""
+SELECT domain,
+       CASE WHEN labels IS NULL THEN 'a_null' WHEN labels = 1 THEN 'b'
+            WHEN labels = 0 THEN 'a_zero' ELSE 'a_other' END AS label_class,
+       count(*)::BIGINT AS rows, {_count_sql('score_B > score_A')} AS b_higher_score
+FROM labelled_pairs GROUP BY ALL"""
+
+MIN_GAP_FOR_TARGET_SHARE_SQL = f"""
+WITH base AS (
+  SELECT rating - rejected_rating AS gap FROM rated_pairs
+  WHERE {_RATED_TESTS['on_topic']} AND {_RATED_TESTS['rated']}
+    AND rejected_rating IS NOT NULL AND lower((rating - rejected_rating)::VARCHAR) <> 'nan'
+    AND rating - rejected_rating >= 0.0::DOUBLE),
+cands AS (SELECT (i * 0.25)::DOUBLE AS g FROM range(13) t(i)),
+kept AS (SELECT g, (SELECT count(*) FROM base WHERE gap >= g) AS n FROM cands),
+total AS (SELECT count(*) AS b FROM base)
+SELECT (SELECT max(g) FROM kept, total WHERE b > 0 AND n >= 0.5 * b) AS min_gap,
+       coalesce((SELECT n FROM kept WHERE g = (SELECT max(g) FROM kept, total
+                                               WHERE b > 0 AND n >= 0.5 * b)), 0)::BIGINT
+         AS kept,
+       (SELECT b FROM total)::BIGINT AS base"""
+
+
+def _tokens_sql(x: str) -> str:
+    return f"coalesce(len(regexp_extract_all({x}, '[^ \\t\\r\\n]+')), 0)"
+
+
+TRUNCATION_REPORT_SQL = f"""
+SELECT source, count(*)::BIGINT AS rows,
+       {_count_sql(_tokens_sql('prompt') + ' > 128')} AS long_prompt,
+       {_count_sql(_tokens_sql('chosen') + ' > 384')} AS long_chosen,
+       {_count_sql(_tokens_sql('rejected') + ' > 384')} AS long_rejected,
+       {_count_sql(_tokens_sql('prompt') + ' > 128 OR ' + _tokens_sql('chosen') + ' > 384 OR '
+                   + _tokens_sql('rejected') + ' > 384')} AS any_cut,
+       coalesce(max({_tokens_sql('prompt')}), 0)::BIGINT AS max_prompt_tokens
+FROM rated_pairs GROUP BY source"""
+
+UNKNOWN_TOKEN_SHARE_SQL = """
+WITH pieces AS (
+  SELECT 'prompt' AS field, unnest(regexp_extract_all(input, '[^ \\t\\r\\n]+')) AS piece
+  FROM code_pairs
+  UNION ALL
+  SELECT 'chosen', unnest(regexp_extract_all(accepted, '[^ \\t\\r\\n]+')) FROM code_pairs
+  UNION ALL
+  SELECT 'rejected', unnest(regexp_extract_all(rejected, '[^ \\t\\r\\n]+')) FROM code_pairs),
+unk AS (SELECT min(token_id) AS id FROM vocab WHERE piece = '<unk>'),
+looked AS (
+  SELECT field, coalesce(v.token_id, (SELECT id FROM unk)) = (SELECT id FROM unk) AS unknown
+  FROM pieces p LEFT JOIN (SELECT piece, min(token_id) AS token_id FROM vocab GROUP BY piece) v
+    USING (piece)),
+fields AS (SELECT unnest(['prompt', 'chosen', 'rejected']) AS field)
+SELECT f.field, count(l.field)::BIGINT AS tokens,
+       coalesce(sum(CASE WHEN l.unknown THEN 1 ELSE 0 END), 0)::BIGINT AS unknown,
+       CASE WHEN count(l.field) > 0
+            THEN sum(CASE WHEN l.unknown THEN 1 ELSE 0 END) / count(l.field) END AS share
+FROM fields f LEFT JOIN looked l USING (field) GROUP BY f.field"""
+
+_BLANK_SQL = "regexp_full_match(line, '\\s*')"
+
+DATASET_SUMMARY_SQL = f"""
+SELECT file, regexp_replace(regexp_extract(file, '([^/]*)$', 1), '^(.*[^.].*)(\\.[^.]*)$', '\\1')
+         AS dataset_name,
+       {_count_sql('NOT ' + _BLANK_SQL)} AS records
+FROM raw_lines GROUP BY file"""
+
+_LINE_STATUS_SQL = f"""CASE WHEN {_BLANK_SQL} THEN 'blank'
+     WHEN NOT json_valid(line) THEN 'malformed'
+     WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+     WHEN coalesce(json_type(line, '$.prompt') NOT IN ('VARCHAR', 'NULL'), true)
+       OR coalesce(json_type(line, '$.chosen') NOT IN ('VARCHAR', 'NULL'), true)
+       OR coalesce(json_type(line, '$.rejected') NOT IN ('VARCHAR', 'NULL'), true)
+       THEN 'incomplete'
+     ELSE 'ok' END"""
+
+JSONL_LINE_VALIDATION_SQL = f"""
+SELECT file, count(*)::BIGINT AS lines,
+       {_count_sql("s = 'blank'")} AS blank, {_count_sql("s = 'malformed'")} AS malformed,
+       {_count_sql("s = 'not_object'")} AS not_object,
+       {_count_sql("s = 'incomplete'")} AS incomplete, {_count_sql("s = 'ok'")} AS ok
+FROM (SELECT file, {_LINE_STATUS_SQL} AS s FROM raw_lines) GROUP BY file"""
+
+QUARANTINE_UNUSABLE_ROWS_SQL = f"""
+SELECT 'chat_prefs' AS source, record_id AS row_id, 'short_chosen' AS reason FROM chat_prefs
+WHERE chosen IS NULL OR len(chosen) < 2
+UNION ALL
+SELECT 'chat_prefs', record_id, 'short_rejected' FROM chat_prefs
+WHERE rejected IS NULL OR len(rejected) < 2
+UNION ALL
+SELECT 'scored_comparisons', comparison_id, 'null_score' FROM scored_comparisons
+WHERE score_0 IS NULL OR score_1 IS NULL
+UNION ALL
+SELECT 'qa_threads', question_id, 'null_score_in_ranking' FROM qa_threads
+WHERE {ANSWERED_KEEP_SQL}
+  AND len(list_filter(answers, lambda a: a.pm_score IS NULL)) > 0"""

@@ -78,3 +78,74 @@ def template_then_tokenize_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Exported JSON lines templated and tokenized in one run (bad lines dropped)."""
     return template_then_tokenize(table(spark, tables, "raw_lines"),
                                   table(spark, tables, "vocab"))
+
+
+# Reference SQL (DuckDB) for the token jobs, used by the tests.
+def _ids_sql(x: str, limit: int | None = None) -> str:
+    pieces = f"list_filter(regexp_split_to_array({x}, '[ \\t\\r\\n]+'), lambda p: p <> '')"
+    if limit is not None:
+        pieces = f"list_slice({pieces}, 1, {limit})"
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE list_transform({pieces}, lambda p: "
+            "coalesce(map_extract_value(v.m, p), v.unk)::INTEGER) END")
+
+
+_VOCAB_SQL = """(SELECT map(list(piece ORDER BY piece), list(token_id ORDER BY piece)) AS m,
+        (SELECT min(token_id) FROM vocab WHERE piece = '<unk>') AS unk FROM vocab) v"""
+
+TOKENIZE_SCORED_PAIRS_SQL = f"""
+WITH t AS (
+  SELECT comparison_id, question.full_text AS prompt,
+         CASE WHEN score_0 > score_1 AND lower((score_0)::VARCHAR) <> 'nan' AND lower((score_1)::VARCHAR) <> 'nan'
+              THEN answer_0 ELSE answer_1 END AS chosen,
+         CASE WHEN score_0 > score_1 AND lower((score_0)::VARCHAR) <> 'nan' AND lower((score_1)::VARCHAR) <> 'nan'
+              THEN answer_1 ELSE answer_0 END AS rejected
+  FROM scored_comparisons WHERE score_0 IS NOT NULL AND score_1 IS NOT NULL)
+SELECT comparison_id, {_ids_sql('prompt', 128)} AS prompt_input_ids,
+       {_ids_sql('chosen', 384)} AS chosen_input_ids,
+       {_ids_sql('rejected', 384)} AS rejected_input_ids,
+       len(regexp_extract_all(prompt, '[^ \\t\\r\\n]+'))::BIGINT AS prompt_tokens,
+       len(regexp_extract_all(chosen, '[^ \\t\\r\\n]+'))::BIGINT AS chosen_tokens,
+       len(regexp_extract_all(rejected, '[^ \\t\\r\\n]+'))::BIGINT AS rejected_tokens
+FROM t, {_VOCAB_SQL}"""
+
+FIT_TOKEN_BUDGET_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN len(prompt_input_ids) > 128
+                 THEN list_slice(prompt_input_ids, len(prompt_input_ids) - 127,
+                                 len(prompt_input_ids))
+                 ELSE prompt_input_ids END AS kp
+  FROM token_pairs),
+b AS (SELECT *, 512 - coalesce(len(kp), 0) AS budget FROM k)
+SELECT pair_id, kp AS prompt_input_ids, list_slice(chosen_input_ids, 1, budget) AS chosen_input_ids,
+       list_slice(rejected_input_ids, 1, budget) AS rejected_input_ids,
+       coalesce(len(prompt_input_ids), 0) > 128 OR coalesce(len(chosen_input_ids), 0) > budget
+         OR coalesce(len(rejected_input_ids), 0) > budget AS truncated
+FROM b"""
+
+
+def _pad_sql(ids: str, side: str) -> tuple[str, str]:
+    length = f"len(coalesce({ids}, []::INTEGER[]))"
+    gap = f"(max({length}) OVER (PARTITION BY batch) - {length})"
+    pad = f"list_transform(range({gap}), lambda x: p.pad)::INTEGER[]"
+    ones = f"list_transform(range({length}), lambda x: 1)::INTEGER[]"
+    zeros = f"list_transform(range({gap}), lambda x: 0)::INTEGER[]"
+    body = f"coalesce({ids}, []::INTEGER[])"
+    if side == "left":
+        return f"list_concat({pad}, {body})", f"list_concat({zeros}, {ones})"
+    return f"list_concat({body}, {pad})", f"list_concat({ones}, {zeros})"
+
+
+_PROMPT_PAD = _pad_sql("prompt_input_ids", "left")
+_CHOSEN_PAD = _pad_sql("chosen_input_ids", "right")
+_REJECTED_PAD = _pad_sql("rejected_input_ids", "right")
+
+PAD_BATCHES_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER (ORDER BY md5('42:shuffle:' || pair_id::VARCHAR), pair_id) - 1
+    AS position FROM token_pairs),
+b AS (SELECT *, position // 2 AS batch, position // 8 AS step FROM s)
+SELECT pair_id, position, batch, step,
+       {_PROMPT_PAD[0]} AS prompt_ids, {_PROMPT_PAD[1]} AS prompt_mask,
+       {_CHOSEN_PAD[0]} AS chosen_ids, {_CHOSEN_PAD[1]} AS chosen_mask,
+       {_REJECTED_PAD[0]} AS rejected_ids, {_REJECTED_PAD[1]} AS rejected_mask
+FROM b, (SELECT min(token_id) AS pad FROM vocab WHERE piece = '<|endoftext|>') p"""

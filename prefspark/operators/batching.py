@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from prefspark.functions.hashing import shuffle_key
 from prefspark.operators.ordering import seeded_shuffle, with_positions
 
-EMPTY_IDS = F.array().cast("array<int>")
+def empty_ids() -> Column:
+    """An empty ``array<int>`` literal."""
+    return F.array().cast("array<int>")
 
 
 def assign_batches(df: DataFrame, batch_size: int = 2, accumulation: int = 4,
@@ -35,7 +37,7 @@ def pad_fields(df: DataFrame, pad_id: int, left: Sequence[tuple[str, str, str]]
     cols: dict[str, Column] = {}
     for side, pairs in (("left", left), ("right", right)):
         for source, name, mask in pairs:
-            ids = F.coalesce(F.col(source), EMPTY_IDS)
+            ids = F.coalesce(F.col(source), empty_ids())
             length = F.size(ids)
             gap = F.max(length).over(w) - length
             pad = F.array_repeat(F.lit(pad_id).cast("int"), gap)
