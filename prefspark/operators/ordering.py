@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prefspark.functions.hashing import shuffle_key
+from prefspark.session import ensure_checkpoint_dir
 
 #: Caps at or below this size use a top-k plan (each task keeps its best n
 #: rows), larger caps filter on the full position instead.
@@ -38,13 +39,23 @@ def _cols(order_by: Sequence[Column | str]) -> list[Column]:
 
 def with_positions(df: DataFrame, order_by: Sequence[Column | str],
                    position: str = "position",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None,
+                   materialize: bool = False) -> DataFrame:
     """Add ``position``: the 0-based rank of each row under ``order_by`` (ascending).
 
     Positions are dense and unique. Rows whose keys tie are placed next to
     each other in an arbitrary order.
+
+    The input is read three times (to sample range boundaries, to partition
+    the rows, to count each partition). With ``materialize`` it is first
+    written once with a reliable ``checkpoint()``, so an expensive input (a
+    keyword filter, an adapter) is computed once; the checkpoint folder must
+    be shared storage, as ``spark.checkpoint.dir`` names it.
     """
     spark = df.sparkSession
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order_by)
     tie, part, idx, offset, count = "__tie", "__part", "__idx", "__offset", "__rows"
@@ -70,7 +81,8 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
 
 def seeded_shuffle(df: DataFrame, id_col: str | Sequence[str], seed: int = 42,
                    position: str = "position",
-                   key_parts: Sequence[Column | str] | None = None) -> DataFrame:
+                   key_parts: Sequence[Column | str] | None = None,
+                   materialize: bool = False) -> DataFrame:
     """Add a reproducible shuffled ``position``, independent of partitioning.
 
     Rows are ordered by the hex MD5 of ``"<seed>:shuffle:<key parts>"``, then
@@ -80,7 +92,8 @@ def seeded_shuffle(df: DataFrame, id_col: str | Sequence[str], seed: int = 42,
     parts = list(key_parts) if key_parts is not None else ids
     key = "__shuffle_key"
     keyed = df.withColumn(key, shuffle_key(seed, *parts))
-    return with_positions(keyed, [key, *ids], position=position).drop(key)
+    return with_positions(keyed, [key, *ids], position=position,
+                          materialize=materialize).drop(key)
 
 
 def check_cap(cap: int | None) -> int | None:
@@ -131,6 +144,16 @@ def preview(df: DataFrame, position: str = "position") -> DataFrame:
     return df.where(F.col(position) == 0)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read from there.
+
+    For results that are both reported (counted, previewed) and returned, so
+    the plan runs once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def report(df: DataFrame, label: str, position: str | None = "position",
            printer=print) -> int:
     """Print the row count and (when a position column exists) the first row.

@@ -12,7 +12,8 @@ from prefspark.functions.hashing import shuffle_key
 from prefspark.plans.recipes import RECIPES
 
 
-def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
+def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42,
+                materialize: bool = True) -> DataFrame:
     """Union the triples of each shape's recipe and shuffle them together.
 
     ``sources`` maps a shape name to its DataFrame. Rows an adapter cannot
@@ -32,5 +33,6 @@ def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
         union = union.unionByName(part)
     key = "__key"
     keyed = union.withColumn(key, shuffle_key(seed, "source", "row_id"))
-    ranked = with_positions(keyed, [key, "source", "row_id"]).drop(key)
+    ranked = with_positions(keyed, [key, "source", "row_id"],
+                            materialize=materialize).drop(key)
     return ranked.select("source", "row_id", "position", "prompt", "chosen", "rejected")
