@@ -66,9 +66,14 @@ def topic_match(text: Column | str, keywords: Iterable[str] | None = None) -> Co
     return F.coalesce(hit, F.lit(False))
 
 
-def keyword_hits(text: Column | str, keywords: Iterable[str] | None = None) -> list[Column]:
-    """One 0/1 column per keyword: does ``lower(text)`` contain it? Null text gives 0."""
+def keyword_hits(text: Column | str, keywords: Iterable[str] | None = None,
+                 lowered: bool = False) -> list[Column]:
+    """One 0/1 column per keyword: does ``lower(text)`` contain it? Null text gives 0.
+
+    Pass ``lowered=True`` for a column that is already lower-cased (project
+    ``lower(text)`` once, rather than once per keyword).
+    """
     words = DEFAULT_KEYWORDS if keywords is None else _distinct(keywords)
     col = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(col)
+    lowered = col if lowered else F.lower(col)
     return [F.coalesce(lowered.contains(w).cast("int"), F.lit(0)) for w in words]

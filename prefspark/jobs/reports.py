@@ -26,10 +26,12 @@ def topic_keyword_hits(spark: SparkSession, tables: str) -> DataFrame:
     One aggregation with a count per keyword (combined in each task before the
     exchange), then unpivoted; keywords without hits still appear with 0.
     """
-    df = table(spark, tables, "rated_pairs").select("source", "prompt")
+    df = table(spark, tables, "rated_pairs").select(
+        "source", F.lower("prompt").alias("lowered"))
     names = [f"k{i}" for i in range(len(DEFAULT_KEYWORDS))]
+    hits = keyword_hits("lowered", lowered=True)
     counts = df.groupBy("source").agg(
-        *[F.sum(h.cast("long")).alias(n) for h, n in zip(keyword_hits("prompt"), names)])
+        *[F.sum(h.cast("long")).alias(n) for h, n in zip(hits, names)])
     stacked = counts.select("source", F.explode(F.array(*[
         F.struct(F.lit(k).alias("keyword"), F.col(n).alias("prompts"))
         for k, n in zip(DEFAULT_KEYWORDS, names)])).alias("h"))

@@ -92,14 +92,18 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
                                    _entry_of(i)))
         extra.append(F.col(f"__text{i}").isNull().alias(f"__null{i}"))
     keep = list(carry)
-    exploded = base.select(row, *keep, *extra,
-                           F.explode_outer(F.concat(*entries)).alias("__e"))
+    # Per-row values are computed before the explode, so each is evaluated
+    # once per row rather than once per piece, and the texts themselves are
+    # not carried past it.
+    prepared = base.select(row, *keep, *extra, F.concat(*entries).alias("__entries"))
+    side = [f"__null{i}" for i in range(len(names))] + \
+        ([f"__count{i}" for i in range(len(names))] if counts else [])
+    exploded = prepared.select(row, *keep, *side,
+                               F.explode_outer("__entries").alias("__e"))
     table = lookup_table(vocab)
     joined = exploded.join(table, exploded["__e.piece"] == table["piece"], "left")
     entry = F.struct(F.col("__e.f").alias("f"), F.col("__e.pos").alias("pos"),
                      F.coalesce(F.col("token_id"), F.lit(unk)).cast("int").alias("id"))
-    side = [f"__null{i}" for i in range(len(names))] + \
-        ([f"__count{i}" for i in range(len(names))] if counts else [])
     gathered = joined.groupBy(row).agg(
         *[F.first(c).alias(c) for c in [*keep, *side]],
         F.array_sort(F.collect_list(F.when(F.col("__e").isNotNull(), entry))).alias("__ids"))
