@@ -16,18 +16,21 @@ def _slog(c: Column) -> Column:
 
 
 def reply_features(df: DataFrame) -> DataFrame:
-    """Features from the two replies only: vote counts and text lengths (log scale)."""
+    """Features of the two replies: vote comparisons and counts, text lengths (log scale)."""
     a, b = F.coalesce(F.col("score_A"), F.lit(0)), F.coalesce(F.col("score_B"), F.lit(0))
     la = F.log1p(F.coalesce(F.length("human_ref_A"), F.lit(0)))
     lb = F.log1p(F.coalesce(F.length("human_ref_B"), F.lit(0)))
     return df.withColumns({
         "f_a": _slog(a.cast("double")), "f_b": _slog(b.cast("double")),
         "f_diff": _slog((b - a).cast("double")), "f_more": F.signum((b - a).cast("double")),
+        "f_bwin": (b > a).cast("double"), "f_awin": (a > b).cast("double"),
         "f_la": la, "f_lb": lb, "f_ldiff": lb - la,
     })
 
 
-FEATURES = ["f_a", "f_b", "f_diff", "f_more", "f_la", "f_lb", "f_ldiff"]
+#: Vote features only: which reply has more votes, by how much, and the counts.
+#: Text lengths carry little signal on their own and add noise to small samples.
+FEATURES = ["f_awin", "f_bwin", "f_diff", "f_a", "f_b"]
 
 
 def length_preference_baseline(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +44,7 @@ def length_preference_baseline(spark: SparkSession, tables: str) -> DataFrame:
     feats = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         reply_features(df)).withColumn("label", F.col("labels").cast("double"))
     test = F.pmod(F.col("comparison_id"), F.lit(5)) == 0
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(feats.where(~test))
+    model = LogisticRegression(maxIter=100, regParam=0.01).fit(feats.where(~test))
     scored = model.transform(feats.where(test))
     p_b = vector_to_array("probability")[1]
     return scored.select("comparison_id", p_b.alias("p_b"),

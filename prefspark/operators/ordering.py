@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from prefspark.functions.hashing import shuffle_key
 from prefspark.session import ensure_checkpoint_dir
 
-#: Caps at or below this size use a top-k plan (each task keeps its best n
-#: rows), larger caps filter on the full position instead.
-TOP_K_LIMIT = 10_000
+#: A top-k plan keeps each input partition's best ``cap`` rows and merges
+#: them in one task, so it is used only while ``cap * input partitions`` stays
+#: at or below this many rows; otherwise the cap filters the full positions.
+TOP_K_ROWS = 2_000_000
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -127,7 +128,7 @@ def shuffled_sample(df: DataFrame, id_col: str | Sequence[str], cap: int | None,
     limit = check_cap(cap)
     if limit is None:
         return seeded_shuffle(df, id_col, seed, position)
-    if limit > TOP_K_LIMIT:
+    if limit * df.rdd.getNumPartitions() > TOP_K_ROWS:
         return cap_positions(seeded_shuffle(df, id_col, seed, position), limit, position)
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
     key = "__shuffle_key"

@@ -282,3 +282,16 @@ def test_text_helpers(spark):
 def test_rank_answers_row_shape(spark):
     assert rank_answers(_qa(spark, [[("a", 1.0)]])).first() == Row(
         question_id=0, rank=0, list_index=0, answer_id=0, pm_score=1.0, text="a")
+
+
+def test_label_baseline_beats_majority(spark):
+    from prefspark.jobs.baseline import length_preference_baseline
+    from tests.conftest import data_dir
+    tables = data_dir("sf0.1")
+    pred = length_preference_baseline(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labelled_pairs.parquet").select("comparison_id", "labels")
+    r = pred.join(labels, "comparison_id").agg(
+        F.avg((F.col("predicted") == F.col("labels")).cast("double")).alias("acc"),
+        F.avg(F.col("labels").cast("double")).alias("share")).first()
+    assert r.acc >= max(r.share, 1 - r.share) - 0.02
+    assert pred.where((F.col("p_b") < 0) | (F.col("p_b") > 1)).count() == 0
