@@ -11,6 +11,7 @@ from prefspark.operators import pairs
 from prefspark.operators.batching import epoch_schedule, pad_batches
 from prefspark.operators.budget import fit_token_budget as fit_budget
 from prefspark.operators.tokens import DEFAULT_LIMITS, EOS_PIECE, encode, piece_id
+from prefspark.jobs.files import TEMPLATE_JSONL_QUARANTINED_SQL
 from prefspark.plans.jsonl import template_then_tokenize
 
 IDS = ("prompt_input_ids", "chosen_input_ids", "rejected_input_ids")
@@ -81,7 +82,7 @@ def template_then_tokenize_jsonl(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the token jobs, used by the tests.
-def _ids_sql(x: str, limit: int | None = None) -> str:
+def ids_sql(x: str, limit: int | None = None) -> str:
     pieces = f"list_filter(regexp_split_to_array({x}, '[ \\t\\r\\n]+'), lambda p: p <> '')"
     if limit is not None:
         pieces = f"list_slice({pieces}, 1, {limit})"
@@ -89,7 +90,7 @@ def _ids_sql(x: str, limit: int | None = None) -> str:
             "coalesce(map_extract_value(v.m, p), v.unk)::INTEGER) END")
 
 
-_VOCAB_SQL = """(SELECT map(list(piece ORDER BY piece), list(token_id ORDER BY piece)) AS m,
+VOCAB_SQL = """(SELECT map(list(piece ORDER BY piece), list(token_id ORDER BY piece)) AS m,
         (SELECT min(token_id) FROM vocab WHERE piece = '<unk>') AS unk FROM vocab) v"""
 
 TOKENIZE_SCORED_PAIRS_SQL = f"""
@@ -100,29 +101,34 @@ WITH t AS (
          CASE WHEN score_0 > score_1 AND lower((score_0)::VARCHAR) <> 'nan' AND lower((score_1)::VARCHAR) <> 'nan'
               THEN answer_1 ELSE answer_0 END AS rejected
   FROM scored_comparisons WHERE score_0 IS NOT NULL AND score_1 IS NOT NULL)
-SELECT comparison_id, {_ids_sql('prompt', 128)} AS prompt_input_ids,
-       {_ids_sql('chosen', 384)} AS chosen_input_ids,
-       {_ids_sql('rejected', 384)} AS rejected_input_ids,
+SELECT comparison_id, {ids_sql('prompt', 128)} AS prompt_input_ids,
+       {ids_sql('chosen', 384)} AS chosen_input_ids,
+       {ids_sql('rejected', 384)} AS rejected_input_ids,
        len(regexp_extract_all(prompt, '[^ \\t\\r\\n]+'))::BIGINT AS prompt_tokens,
        len(regexp_extract_all(chosen, '[^ \\t\\r\\n]+'))::BIGINT AS chosen_tokens,
        len(regexp_extract_all(rejected, '[^ \\t\\r\\n]+'))::BIGINT AS rejected_tokens
-FROM t, {_VOCAB_SQL}"""
+FROM t, {VOCAB_SQL}"""
 
-FIT_TOKEN_BUDGET_SQL = """
+def _fit_sql(source: str, extra: str = "") -> str:
+    return f"""
 WITH k AS (
   SELECT *, CASE WHEN len(prompt_input_ids) > 128
                  THEN list_slice(prompt_input_ids, len(prompt_input_ids) - 127,
                                  len(prompt_input_ids))
                  ELSE prompt_input_ids END AS kp
-  FROM token_pairs),
+  FROM ({source})),
 b AS (SELECT *, 512 - coalesce(len(kp), 0) AS budget FROM k)
-SELECT pair_id, kp AS prompt_input_ids, list_slice(chosen_input_ids, 1, budget) AS chosen_input_ids,
+SELECT pair_id, {extra}kp AS prompt_input_ids,
+       list_slice(chosen_input_ids, 1, budget) AS chosen_input_ids,
        list_slice(rejected_input_ids, 1, budget) AS rejected_input_ids,
        coalesce(len(prompt_input_ids), 0) > 128 OR coalesce(len(chosen_input_ids), 0) > budget
          OR coalesce(len(rejected_input_ids), 0) > budget AS truncated
 FROM b"""
 
 
+FIT_TOKEN_BUDGET_SQL = _fit_sql("SELECT * FROM token_pairs")
+
+
 def _pad_sql(ids: str, side: str) -> tuple[str, str]:
     length = f"len(coalesce({ids}, []::INTEGER[]))"
     gap = f"(max({length}) OVER (PARTITION BY batch) - {length})"
@@ -139,13 +145,56 @@ _PROMPT_PAD = _pad_sql("prompt_input_ids", "left")
 _CHOSEN_PAD = _pad_sql("chosen_input_ids", "right")
 _REJECTED_PAD = _pad_sql("rejected_input_ids", "right")
 
-PAD_BATCHES_SQL = f"""
+def _padded_sql(source: str, extra: str = "") -> str:
+    return f"""
 WITH s AS (
   SELECT *, row_number() OVER (ORDER BY md5('42:shuffle:' || pair_id::VARCHAR), pair_id) - 1
-    AS position FROM token_pairs),
+    AS position FROM ({source})),
 b AS (SELECT *, position // 2 AS batch, position // 8 AS step FROM s)
-SELECT pair_id, position, batch, step,
+SELECT pair_id, position, batch, step, {extra}
        {_PROMPT_PAD[0]} AS prompt_ids, {_PROMPT_PAD[1]} AS prompt_mask,
        {_CHOSEN_PAD[0]} AS chosen_ids, {_CHOSEN_PAD[1]} AS chosen_mask,
        {_REJECTED_PAD[0]} AS rejected_ids, {_REJECTED_PAD[1]} AS rejected_mask
 FROM b, (SELECT min(token_id) AS pad FROM vocab WHERE piece = '<|endoftext|>') p"""
+
+
+PAD_BATCHES_SQL = _padded_sql("SELECT * FROM token_pairs")
+
+_TEMPLATED_CODE_IDS_SQL = f"""
+SELECT pair_id, coalesce({ids_sql('prompt')}, []) AS prompt_input_ids,
+       coalesce({ids_sql('chosen')}, []) AS chosen_input_ids,
+       coalesce({ids_sql('rejected')}, []) AS rejected_input_ids
+FROM (SELECT pair_id, '<|im_start|>user' || chr(10) || input || '<|im_end|>' || chr(10) ||
+             '<|im_start|>assistant' || chr(10) AS prompt, accepted AS chosen, rejected
+      FROM code_pairs), {VOCAB_SQL}"""
+
+BATCH_READY_PAIRS_SQL = _padded_sql(_fit_sql(_TEMPLATED_CODE_IDS_SQL), "truncated, ")
+
+EPOCH_BATCH_SCHEDULE_SQL = """
+WITH e AS (SELECT unnest([0, 1, 2]) AS epoch),
+n AS (SELECT count(*) AS n FROM token_pairs),
+k AS (
+  SELECT e.epoch, t.pair_id,
+         CASE WHEN e.epoch = 0 THEN md5('42:shuffle:' || t.pair_id::VARCHAR)
+              ELSE md5('42:shuffle:' || e.epoch::VARCHAR || ':' || t.pair_id::VARCHAR) END AS key
+  FROM token_pairs t, e),
+p AS (SELECT epoch, pair_id,
+             row_number() OVER (PARTITION BY epoch ORDER BY key, pair_id) - 1 AS position FROM k)
+SELECT epoch::INTEGER AS epoch, pair_id, position, position // 2 AS batch,
+       epoch * ((((n.n + 1) // 2) + 3) // 4) + (position // 2) // 4 AS step
+FROM p, n"""
+
+TEMPLATE_THEN_TOKENIZE_JSONL_SQL = f"""
+WITH q AS ({TEMPLATE_JSONL_QUARANTINED_SQL.replace("SELECT file, line_no, status,",
+                                                   "SELECT file, line_no, status, doc,", 1)}),
+ok AS (
+  SELECT file, line_no, prompt, json_extract_string(doc, '$.chosen') AS chosen,
+         json_extract_string(doc, '$.rejected') AS rejected
+  FROM q
+  WHERE status = 'ok'
+    AND coalesce(json_type(doc, '$.chosen') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(doc, '$.rejected') IN ('VARCHAR', 'NULL'), true))
+SELECT file, line_no, {ids_sql('prompt', 128)} AS prompt_input_ids,
+       {ids_sql('chosen', 384)} AS chosen_input_ids,
+       {ids_sql('rejected', 384)} AS rejected_input_ids
+FROM ok, {VOCAB_SQL}"""
