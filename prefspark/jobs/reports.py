@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.functions.text import dataset_name, is_blank, token_count
+from prefspark.functions.text import token_count
 from prefspark.functions.topic import DEFAULT_KEYWORDS, keyword_hits
 from prefspark.jobs.common import out_path, table
 from prefspark.jobs.pairs import (
     ANSWERED_KEEP_SQL, RATED_KEEP_SQL, KEYWORDS_SQL, SCORED_ANSWERS_SQL, topic_sql)
 from prefspark.operators import filters, pairs
 from prefspark.operators.ranking import top_two_tied
+from prefspark.operators.summary import dataset_summary as summarize_files
 from prefspark.operators.tokens import piece_lookups
 from prefspark.sources.jsonl import BLANK, INCOMPLETE, MALFORMED, NOT_OBJECT, OK, line_status
 
@@ -175,9 +176,7 @@ def unknown_token_share(spark: SparkSession, tables: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per exported file: its dataset name and count of non-blank lines."""
-    df = table(spark, tables, "raw_lines")
-    return df.groupBy("file").agg(_count_if(~is_blank("line")).alias("records")).select(
-        "file", dataset_name("file").alias("dataset_name"), "records")
+    return summarize_files(table(spark, tables, "raw_lines"))
 
 
 def jsonl_line_validation(spark: SparkSession, tables: str) -> DataFrame:

@@ -169,3 +169,12 @@ def report(df: DataFrame, label: str, position: str | None = "position",
         if first:
             printer(f"{label}: first row {first[0].asDict()}")
     return rows
+
+
+def cap_samples(df: DataFrame, id_col: str | Sequence[str], cap: int | None,
+                seed: int = 42) -> DataFrame:
+    """The first ``min(rows, cap)`` rows of the seeded shuffle, all columns kept.
+
+    None or 0 keep every row; a negative cap is an error.
+    """
+    return shuffled_sample(df, id_col, cap, seed)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefspark.functions.hashing import pick_hash
+from prefspark.functions.template import chat_template
 from prefspark.operators.guards import require
 from prefspark.operators.ranking import ranked_answers
 
@@ -159,3 +160,8 @@ def pairs_from_answers(df: DataFrame, id_col: str = "question_id", question: str
     return checked.select(*_keep(keep), F.col(question).alias("prompt"),
                           F.get(F.col(ranked), 0)["answer"]["text"].alias("chosen"),
                           F.get(F.col(ranked), k)["answer"]["text"].alias("rejected"))
+
+
+def apply_chat_template(df: DataFrame, prompt: str = "prompt") -> DataFrame:
+    """Wrap the prompt column in the chat template; every other column unchanged."""
+    return df.withColumn(prompt, chat_template(prompt))

@@ -138,3 +138,16 @@ def piece_lookups(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataF
     joined = stacked.join(table, "piece", "left")
     token = F.coalesce(F.col("token_id"), F.lit(unk))
     return joined.select("field", (token == F.lit(unk)).alias("unknown"))
+
+
+def tokenize_pairs(df: DataFrame, vocab: DataFrame, carry: Sequence[str] = (),
+                   limits: Mapping[str, int] | None = DEFAULT_LIMITS) -> DataFrame:
+    """Replace ``prompt``, ``chosen``, ``rejected`` by ``*_input_ids``.
+
+    Keeps the first 128 / 384 / 384 ids by default; ``limits=None`` keeps all.
+    """
+    ids = {"prompt_input_ids": "prompt", "chosen_input_ids": "chosen",
+           "rejected_input_ids": "rejected"}
+    caps = None if limits is None else {
+        f"{field}_input_ids": n for field, n in limits.items()}
+    return encode(df, ids, vocab, carry=list(carry), limits=caps)

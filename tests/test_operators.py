@@ -295,3 +295,29 @@ def test_label_baseline_beats_majority(spark):
         F.avg(F.col("labels").cast("double")).alias("share")).first()
     assert r.acc >= max(r.share, 1 - r.share) - 0.02
     assert pred.where((F.col("p_b") < 0) | (F.col("p_b") > 1)).count() == 0
+
+
+def test_dataframe_entry_points(spark):
+    from prefspark.operators.metrics import preference_metrics
+    from prefspark.operators.ordering import cap_samples
+    from prefspark.operators.pairs import apply_chat_template
+    from prefspark.operators.summary import dataset_summary
+    from prefspark.operators.tokens import tokenize_pairs
+
+    vocab = spark.createDataFrame([(0, "<unk>"), (1, "a")], "token_id int, piece string")
+    pairs_df = spark.createDataFrame([(1, "a b", "a", None)],
+                                     "pair_id bigint, prompt string, chosen string, rejected string")
+    ids = tokenize_pairs(pairs_df, vocab, carry=["pair_id"]).first()
+    assert (ids.prompt_input_ids, ids.chosen_input_ids, ids.rejected_input_ids) == ([1, 0], [1], None)
+    templated = apply_chat_template(pairs_df).first()
+    assert templated.prompt.endswith("assistant\n") and templated.chosen == "a"
+    assert cap_samples(spark.range(0, 9).withColumnRenamed("id", "k"), "k", 4).count() == 4
+    logps = spark.createDataFrame([("c", -1.0, -2.0, -1.5, -1.5)],
+                                  "checkpoint string, policy_chosen double, "
+                                  "policy_rejected double, ref_chosen double, ref_rejected double")
+    assert preference_metrics(logps, by=["checkpoint"]).first().accuracy == 1.0
+    assert preference_metrics(logps).first().correct is True
+    lines = spark.createDataFrame([("x/a.v2.jsonl", "{}"), ("x/a.v2.jsonl", " "), ("b", "z")],
+                                  "file string, line string")
+    got = sorted(tuple(r) for r in dataset_summary(lines).collect())
+    assert got == [("b", "b", 1), ("x/a.v2.jsonl", "a.v2", 1)]
