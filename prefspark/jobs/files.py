@@ -61,21 +61,29 @@ UPSERT_COLUMNS = ("pair_id", "prompt", "chosen", "rejected", "rating", "rejected
 def upsert_stem_pairs_table(spark: SparkSession, tables: str) -> DataFrame:
     """Maintain a pairs table keyed by pair id from monthly deliveries of rated rows.
 
-    Deliveries are the rated rows grouped by month of arrival, merged in
-    arrival order; the last delivery is merged a second time to show that a
-    re-run changes nothing. Returns the final table.
+    The rated filter runs once: passing rows are written as deliveries, one
+    folder per month of arrival, so each merge reads only its own month's
+    folder (partition pruning) instead of scanning and filtering the whole
+    table again. Deliveries are merged in arrival order; the last one is
+    merged a second time to show that a re-run changes nothing. Returns the
+    final table.
     """
     rated = table(spark, tables, "rated_pairs")
-    month = F.date_trunc("month", F.col("ingested_at"))
-    months = [r[0] for r in rated.select(month.alias("m")).distinct().orderBy("m").collect()]
-    path = out_path(spark, "tables", "stem_pairs", _tag(tables))
-    passing = filters.filter_rated_pairs(rated)
+    tag = _tag(tables)
+    inbox = out_path(spark, "deliveries", "stem_pairs", tag)
+    (filters.filter_rated_pairs(rated)
+     .select(*UPSERT_COLUMNS, F.date_format("ingested_at", "yyyy-MM").alias("month"))
+     .write.mode("overwrite").partitionBy("month").parquet(inbox))
+    deliveries = spark.read.parquet(inbox)
+    # One row per month of arrival: a few dozen values, whatever the data size.
+    months = [r[0] for r in deliveries.select("month").distinct().orderBy("month").collect()]
+    path = out_path(spark, "tables", "stem_pairs", tag)
     for m in months + months[-1:]:
-        delivery = passing.where(month == F.lit(m))
+        delivery = deliveries.where(F.col("month") == F.lit(m))
         merge_latest(spark, path, delivery, "pair_id", "ingested_at", UPSERT_COLUMNS)
     current = read_current(spark, path)
     if current is None:
-        return passing.select(*UPSERT_COLUMNS[:-1]).limit(0)
+        return deliveries.select(*UPSERT_COLUMNS[:-1]).limit(0)
     return current.select(*UPSERT_COLUMNS[:-1])
 
 

@@ -64,10 +64,13 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
     Returns the new version number.
     """
     cols = list(columns or batch.columns)
-    incoming = latest_per_key(batch.select(*cols), key, order)
     current = read_current(spark, table)
-    merged = incoming if current is None else latest_per_key(
-        current.select(*cols).unionByName(incoming), key, order)
+    # Stored rows and the whole batch go through one aggregation: copies
+    # inside the batch and the stored row of a key are folded together in a
+    # single exchange.
+    rows = batch.select(*cols) if current is None else \
+        current.select(*cols).unionByName(batch.select(*cols))
+    merged = latest_per_key(rows, key, order)
     versions = committed_versions(spark, table)
     version = (versions[-1] + 1) if versions else 0
     merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
