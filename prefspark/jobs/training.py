@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from prefspark.jobs.common import out_path, table
 from prefspark.operators import dpo, filters, pairs
 from prefspark.operators.ordering import materialized
 from prefspark.operators.tokens import encode
+from prefspark.operators.upsert import committed_versions
 
 #: Sequence budget of the trainer: the prompt keeps at most 128 tokens and
 #: prompt plus reply at most 512.
@@ -44,21 +47,65 @@ def training_pairs(rated: DataFrame, vocab: DataFrame) -> DataFrame:
     return dpo.reply_ids(fitted, "pair_id")
 
 
+STATE_SCHEMA = "token_id int, theta_ref double, theta double, m1 double, m2 double"
+
+
+def save_state(spark: SparkSession, folder: str, state: dpo.TrainingState) -> None:
+    """Write the state under ``<folder>/step=<n>``: weights first, then the log.
+
+    The log's commit marker marks the step as saved, so a stopped write is
+    never resumed from.
+    """
+    path = f"{folder}/step={state.step}"
+    rows = [(i, float(a), float(b), float(c), float(d)) for i, (a, b, c, d) in
+            enumerate(zip(state.theta_ref, state.theta, state.m1, state.m2))]
+    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path}/weights")
+    spark.createDataFrame([tuple(e.values()) for e in state.log], LOG_SCHEMA).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{path}/log")
+
+
+def latest_state(spark: SparkSession, folder: str) -> dpo.TrainingState | None:
+    """The most advanced saved state under ``folder``, or None."""
+    steps = committed_versions(spark, folder, prefix="step=", marker="log/_SUCCESS")
+    if not steps:
+        return None
+    path = f"{folder}/step={steps[-1]}"
+    weights = spark.read.parquet(f"{path}/weights").orderBy("token_id").collect()
+    log = [r.asDict() for r in spark.read.parquet(f"{path}/log").orderBy("step").collect()]
+    vec = {c: np.array([r[c] for r in weights]) for c in ("theta_ref", "theta", "m1", "m2")}
+    return dpo.TrainingState(steps[-1], vec["theta_ref"], vec["theta"], vec["m1"], vec["m2"],
+                             log)
+
+
 def train_dpo_policy(spark: SparkSession, tables: str,
-                     settings: dpo.DpoSettings = dpo.DpoSettings()) -> DataFrame:
+                     settings: dpo.DpoSettings = dpo.DpoSettings(),
+                     save_every: int = 5) -> DataFrame:
     """Fine-tune a bag-of-words policy on the rated pairs with DPO, beta 0.1.
 
     The tokenized pairs are checkpointed once; each optimizer step is one
-    pass over them. The trained policy (one row per token id) and the
-    per-step log are written under ``models/dpo_policy``; the policy is
+    pass over them. Every ``save_every`` steps the weights, optimizer moments
+    and log are saved under ``models/dpo_policy/<run>/state``, and a rerun of
+    the same input and settings continues from the last saved step, so losing
+    the driver costs at most ``save_every`` steps. The trained policy (one row
+    per token id) and the per-step log are written beside it; the policy is
     returned with each token's piece, reference and trained log-probability,
     and its implicit reward ``beta * (logprob - ref_logprob)``.
     """
     vocab = table(spark, tables, "vocab")
     size = dpo.vocabulary_size(vocab)
+    root = run_folder(spark, tables, settings)
+    resume = latest_state(spark, f"{root}/state")
+    if resume is not None and resume.theta.size != size:
+        resume = None
     train = materialized(training_pairs(table(spark, tables, "rated_pairs"), vocab))
-    theta, theta_ref, log = dpo.train_policy(train, size, settings)
-    root = out_path(spark, "models", "dpo_policy", _tag(tables))
+
+    def checkpoint(state: dpo.TrainingState) -> None:
+        if save_every and state.step % save_every == 0:
+            save_state(spark, f"{root}/state", state)
+
+    theta, theta_ref, log = dpo.train_policy(train, size, settings, resume=resume,
+                                             on_step=checkpoint)
     spark.createDataFrame([tuple(r.values()) for r in log], LOG_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(f"{root}/log")
     weights = spark.createDataFrame(
@@ -76,5 +123,8 @@ def train_dpo_policy(spark: SparkSession, tables: str,
         "token_id", "piece", "ref_logprob", "logprob", "reward")
 
 
-def _tag(tables: str) -> str:
-    return hashlib.md5(tables.rstrip("/").encode()).hexdigest()[:12]
+def run_folder(spark: SparkSession, tables: str, settings: dpo.DpoSettings) -> str:
+    """Output folder of a training run: one per input and settings, so a rerun
+    resumes only its own run."""
+    tag = hashlib.md5(f"{tables.rstrip('/')}|{settings!r}".encode()).hexdigest()[:12]
+    return out_path(spark, "models", "dpo_policy", tag)

@@ -28,7 +28,8 @@ clipping updates the weights.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -169,34 +170,59 @@ def step_statistics(pairs: DataFrame, theta: np.ndarray, theta_ref: np.ndarray,
                           "reward_chosen": rc, "reward_rejected": rr, "margin": rc - rr}
 
 
+@dataclass
+class TrainingState:
+    """Everything a run needs to continue: weights, Adam moments and the log so far.
+
+    ``step`` is the number of optimizer steps already taken.
+    """
+
+    step: int
+    theta_ref: np.ndarray
+    theta: np.ndarray
+    m1: np.ndarray
+    m2: np.ndarray
+    log: list[dict] = field(default_factory=list)
+
+
 def train_policy(pairs: DataFrame, size: int, settings: DpoSettings = DpoSettings(),
-                 printer=print) -> tuple[np.ndarray, np.ndarray, list[dict]]:
+                 printer=print, resume: TrainingState | None = None,
+                 on_step: Callable[[TrainingState], None] | None = None
+                 ) -> tuple[np.ndarray, np.ndarray, list[dict]]:
     """Fit the policy by full-batch Adam steps; returns ``(theta, theta_ref, log)``.
 
     ``pairs`` should be stored (checkpointed or written), since every step
     reads it once. Log entries hold the statistics at the start of each step,
-    and a last entry those of the trained policy.
+    and a last entry those of the trained policy. ``on_step`` receives the
+    state after every optimizer step (to save it); ``resume`` continues from
+    such a state, giving the same result as an uninterrupted run.
     """
-    theta_ref = reference_weights(pairs, size, settings.smoothing)
-    theta = theta_ref.copy()
+    if resume is None:
+        theta_ref = reference_weights(pairs, size, settings.smoothing)
+        state = TrainingState(0, theta_ref, theta_ref.copy(), np.zeros(size), np.zeros(size))
+    else:
+        state = TrainingState(resume.step, resume.theta_ref, resume.theta.copy(),
+                              resume.m1.copy(), resume.m2.copy(), list(resume.log))
     b1, b2 = settings.adam_betas
-    m1, m2 = np.zeros(size), np.zeros(size)
-    log = []
-    for step in range(settings.steps + 1):
-        grad, stats = step_statistics(pairs, theta, theta_ref, settings.beta)
+    for step in range(state.step, settings.steps + 1):
+        grad, stats = step_statistics(pairs, state.theta, state.theta_ref, settings.beta)
         norm = float(np.linalg.norm(grad))
-        log.append({"step": step, **stats, "grad_norm": norm})
+        state.log.append({"step": step, **stats, "grad_norm": norm})
         printer(f"dpo step {step}: loss {stats['loss']} accuracy {stats['accuracy']}")
         if step == settings.steps or stats["pairs"] == 0:
             break
         if settings.max_grad_norm and norm > settings.max_grad_norm:
             grad = grad * (settings.max_grad_norm / norm)
-        m1 = b1 * m1 + (1 - b1) * grad
-        m2 = b2 * m2 + (1 - b2) * grad * grad
+        state.m1 = b1 * state.m1 + (1 - b1) * grad
+        state.m2 = b2 * state.m2 + (1 - b2) * grad * grad
         t = step + 1
-        update = (m1 / (1 - b1 ** t)) / (np.sqrt(m2 / (1 - b2 ** t)) + settings.adam_eps)
-        theta = theta - settings.learning_rate * update
-    return theta, theta_ref, log
+        update = ((state.m1 / (1 - b1 ** t))
+                  / (np.sqrt(state.m2 / (1 - b2 ** t)) + settings.adam_eps))
+        state.theta = state.theta - settings.learning_rate * update
+        state.step = t
+        if on_step is not None:
+            on_step(state)
+    return state.theta, state.theta_ref, state.log
 
 
 def sequence_log_probs(pairs: DataFrame, key: str, theta: np.ndarray,
@@ -219,4 +245,4 @@ def sequence_log_probs(pairs: DataFrame, key: str, theta: np.ndarray,
 
 
 __all__ = ["DpoSettings", "MAX_VOCAB", "log_normalizer", "reference_weights", "reply_ids", "sequence_log_probs",
-           "step_statistics", "train_policy", "vocabulary_size"]
+           "step_statistics", "train_policy", "TrainingState", "vocabulary_size"]

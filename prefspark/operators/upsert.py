@@ -21,8 +21,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers under ``table`` whose write committed, ascending."""
+def committed_versions(spark: SparkSession, table: str, prefix: str = "version=",
+                       marker: str = "_SUCCESS") -> list[int]:
+    """Numbers of the ``<prefix><n>`` folders under ``table`` holding ``marker``, ascending.
+
+    A Spark write leaves ``_SUCCESS`` only once it has committed, so a folder
+    without it is the remains of a stopped write and is ignored.
+    """
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -30,10 +35,10 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(prefix):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
             if fs.exists(done):
-                out.append(int(name.split("=", 1)[1]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 

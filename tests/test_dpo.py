@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from prefspark.jobs import training
 from prefspark.operators import dpo
 from prefspark.operators.metrics import preference_metrics
+from prefspark.operators.ordering import materialized
 
 from tests.conftest import data_dir
 
@@ -147,3 +148,59 @@ def test_train_dpo_policy_job(spark):
     assert pairs_in.count() == pairs_in.select("pair_id").distinct().count()
     over = pairs_in.where(F.size("chosen") > 512).count()
     assert over == 0
+
+
+def test_resumed_training_equals_an_uninterrupted_run(pairs):
+    settings = dpo.DpoSettings(steps=6)
+    saved = []
+    full_theta, full_ref, full_log = dpo.train_policy(
+        pairs, SIZE, settings, printer=lambda *_: None,
+        on_step=lambda s: saved.append(dpo.TrainingState(
+            s.step, s.theta_ref, s.theta.copy(), s.m1.copy(), s.m2.copy(), list(s.log))))
+    assert [s.step for s in saved] == [1, 2, 3, 4, 5, 6]
+    theta, theta_ref, log = dpo.train_policy(pairs, SIZE, settings, printer=lambda *_: None,
+                                             resume=saved[2])
+    np.testing.assert_array_equal(theta, full_theta)
+    np.testing.assert_array_equal(theta_ref, full_ref)
+    assert log == full_log
+
+
+def test_job_resumes_from_its_saved_state(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    settings = dpo.DpoSettings(steps=4)
+    key = "spark.prefspark.outputDir"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, f"{scratch_dir}/clean")
+        clean = {r["token_id"]: r for r in training.train_dpo_policy(
+            spark, tables, settings, save_every=2).collect()}
+        state_root = training.run_folder(spark, tables, settings) + "/state"
+        saved = training.latest_state(spark, state_root)
+        assert saved is not None and saved.step == 4 and len(saved.log) == 4
+
+        # A run stopped after its second step left only that step's state.
+        spark.conf.set(key, f"{scratch_dir}/stopped")
+        vocab = spark.read.parquet(f"{tables}/vocab.parquet")
+        train = materialized(training.training_pairs(
+            spark.read.parquet(f"{tables}/rated_pairs.parquet"), vocab))
+        folder = training.run_folder(spark, tables, settings) + "/state"
+
+        class Stop(Exception):
+            pass
+
+        def save_then_stop(state):
+            training.save_state(spark, folder, state)
+            if state.step == 2:
+                raise Stop()
+
+        with pytest.raises(Stop):
+            dpo.train_policy(train, dpo.vocabulary_size(vocab), settings,
+                             printer=lambda *_: None, on_step=save_then_stop)
+        assert training.latest_state(spark, folder).step == 2
+        resumed = {r["token_id"]: r for r in training.train_dpo_policy(
+            spark, tables, settings, save_every=2).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert resumed.keys() == clean.keys()
+    for k, row in clean.items():
+        assert resumed[k]["logprob"] == pytest.approx(row["logprob"], abs=1e-12)
