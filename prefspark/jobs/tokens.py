@@ -32,7 +32,7 @@ def tokenize_scored_pairs(spark: SparkSession, tables: str) -> DataFrame:
     df = pairs.pairs_from_scores(table(spark, tables, "scored_comparisons"), strict=False,
                                  keep="comparison_id")
     return encode(df, dict(zip(IDS, ("prompt", "chosen", "rejected"))),
-                  table(spark, tables, "vocab"), carry=["comparison_id"],
+                  table(spark, tables, "vocab"), key="comparison_id",
                   limits=dict(zip(IDS, DEFAULT_LIMITS.values())), counts=True).select(
         "comparison_id", *IDS,
         *[F.col(f"{i}_tokens").alias(f"{n}_tokens")
@@ -67,7 +67,7 @@ def batch_ready_pairs(spark: SparkSession, tables: str) -> DataFrame:
     df = pairs.pairs_from_columns(table(spark, tables, "code_pairs"), keep="pair_id")
     templated = df.withColumn("prompt", chat_template("prompt"))
     ids = encode(templated, dict(zip(IDS, ("prompt", "chosen", "rejected"))),
-                 table(spark, tables, "vocab"), carry=["pair_id"], null_as_empty=True)
+                 table(spark, tables, "vocab"), key="pair_id", null_as_empty=True)
     fitted = fit_budget(ids)
     out = pad_batches(fitted, _pad_id(spark, tables))
     return out.select("pair_id", "position", "batch", "step", "truncated", "prompt_ids",

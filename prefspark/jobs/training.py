@@ -37,7 +37,7 @@ def training_pairs(rated: DataFrame, vocab: DataFrame) -> DataFrame:
     budget = F.lit(MAX_LENGTH) - F.least(token_count("prompt"), F.lit(MAX_PROMPT_LENGTH))
     encoded = encode(unique.withColumn("budget", budget),
                      {"chosen_input_ids": "chosen", "rejected_input_ids": "rejected"}, vocab,
-                     carry=["pair_id", "budget"],
+                     key="pair_id", carry=["budget"],
                      limits={"chosen_input_ids": MAX_LENGTH, "rejected_input_ids": MAX_LENGTH},
                      null_as_empty=True)
     fitted = encoded.select(

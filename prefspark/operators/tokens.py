@@ -59,7 +59,7 @@ def _field_is(field_index: int):
 def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
            carry: Sequence[str] = (), limits: Mapping[str, int] | None = None,
            counts: bool = False, null_as_empty: bool = False,
-           unk_piece: str = UNK_PIECE) -> DataFrame:
+           unk_piece: str = UNK_PIECE, key: Sequence[str] | str | None = None) -> DataFrame:
     """Encode several text columns of each row to token-id arrays.
 
     ``texts`` maps an output name to a text column; the result has the
@@ -70,16 +70,27 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
 
     One exchange gathers each row's ids back; partial aggregation runs in the
     task that exploded the row, so each row crosses the network once.
+
+    ``key`` names columns that identify a row (unique, never null); rows are
+    gathered by them, and they are carried. Without a key a generated row
+    number is used, which is stable under task retries only when the input's
+    row order is (a file scan, or rows sorted within their partitions), so
+    pass a key for input that comes out of an aggregation or a join.
     """
     unk = piece_id(vocab, unk_piece)
     if unk is None:
         raise ValueError(f"vocabulary has no {unk_piece!r} piece")
     names = list(texts)
     limits = dict(limits or {})
-    row = "__row"
+    keys = [key] if isinstance(key, str) else list(key or [])
+    carry = list(dict.fromkeys([*keys, *carry]))
     base = df.select(*carry, *[(F.col(c) if isinstance(c, str) else c).alias(f"__text{i}")
                                for i, c in enumerate(texts.values())])
-    base = base.withColumn(row, F.monotonically_increasing_id())
+    if keys:
+        rows = keys
+    else:
+        rows = ["__row"]
+        base = base.withColumn("__row", F.monotonically_increasing_id())
     entries = []
     extra = []
     for i, name in enumerate(names):
@@ -91,23 +102,23 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
         entries.append(F.transform(F.coalesce(pieces, F.array().cast("array<string>")),
                                    _entry_of(i)))
         extra.append(F.col(f"__text{i}").isNull().alias(f"__null{i}"))
-    keep = list(carry)
+    keep = [c for c in carry if c not in rows]
     # Per-row values are computed before the explode, so each is evaluated
     # once per row rather than once per piece, and the texts themselves are
     # not carried past it.
-    prepared = base.select(row, *keep, *extra, F.concat(*entries).alias("__entries"))
+    prepared = base.select(*rows, *keep, *extra, F.concat(*entries).alias("__entries"))
     side = [f"__null{i}" for i in range(len(names))] + \
         ([f"__count{i}" for i in range(len(names))] if counts else [])
-    exploded = prepared.select(row, *keep, *side,
+    exploded = prepared.select(*rows, *keep, *side,
                                F.explode_outer("__entries").alias("__e"))
     table = lookup_table(vocab)
     joined = exploded.join(table, exploded["__e.piece"] == table["piece"], "left")
     entry = F.struct(F.col("__e.f").alias("f"), F.col("__e.pos").alias("pos"),
                      F.coalesce(F.col("token_id"), F.lit(unk)).cast("int").alias("id"))
-    gathered = joined.groupBy(row).agg(
+    gathered = joined.groupBy(*rows).agg(
         *[F.first(c).alias(c) for c in [*keep, *side]],
         F.array_sort(F.collect_list(F.when(F.col("__e").isNotNull(), entry))).alias("__ids"))
-    out = [F.col(c) for c in keep]
+    out = [F.col(c) for c in carry]
     for i, name in enumerate(names):
         ids = F.transform(F.filter(F.col("__ids"), _field_is(i)), lambda e: e["id"])
         if not null_as_empty:
@@ -141,13 +152,15 @@ def piece_lookups(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataF
 
 
 def tokenize_pairs(df: DataFrame, vocab: DataFrame, carry: Sequence[str] = (),
-                   limits: Mapping[str, int] | None = DEFAULT_LIMITS) -> DataFrame:
+                   limits: Mapping[str, int] | None = DEFAULT_LIMITS,
+                   key: Sequence[str] | str | None = None) -> DataFrame:
     """Replace ``prompt``, ``chosen``, ``rejected`` by ``*_input_ids``.
 
     Keeps the first 128 / 384 / 384 ids by default; ``limits=None`` keeps all.
+    ``key`` names columns identifying a row, as for :func:`encode`.
     """
     ids = {"prompt_input_ids": "prompt", "chosen_input_ids": "chosen",
            "rejected_input_ids": "rejected"}
     caps = None if limits is None else {
         f"{field}_input_ids": n for field, n in limits.items()}
-    return encode(df, ids, vocab, carry=list(carry), limits=caps)
+    return encode(df, ids, vocab, carry=list(carry), limits=caps, key=key)

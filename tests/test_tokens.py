@@ -42,6 +42,20 @@ def test_encode_matches_python(spark):
         assert got[i].a_ids_tokens == (None if t is None else len(_python_ids(t)))
 
 
+def test_encode_by_key_matches_row_numbers(spark):
+    """Gathering by a unique key gives the same ids as the generated row number,
+    also for input that comes out of an aggregation."""
+    rows = [(i, f"k{i % 3}", t, t) for i, t in enumerate(TEXTS)]
+    df = spark.createDataFrame(rows, "id bigint, tag string, a string, b string")
+    deduped = df.union(df).dropDuplicates(["id"])
+    by_key = encode(deduped, {"a_ids": "a", "b_ids": "b"}, _vocab(spark), key="id",
+                    carry=["tag"], limits={"b_ids": 3}, counts=True)
+    assert by_key.columns == ["id", "tag", "a_ids", "b_ids", "a_ids_tokens", "b_ids_tokens"]
+    plain = encode(df, {"a_ids": "a", "b_ids": "b"}, _vocab(spark), carry=["id", "tag"],
+                   limits={"b_ids": 3}, counts=True)
+    assert sorted(map(tuple, by_key.collect())) == sorted(map(tuple, plain.collect()))
+
+
 def test_encode_null_as_empty(spark):
     df = spark.createDataFrame([(1, None)], "id bigint, a string")
     out = encode(df, {"ids": "a"}, _vocab(spark), carry=["id"], null_as_empty=True).first()
