@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prefspark.functions.hashing import shuffle_key
 from prefspark.session import ensure_checkpoint_dir
@@ -38,10 +39,27 @@ def _cols(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def _hashable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _hashable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_hashable(f.dataType) for f in dtype.fields)
+    return True
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of every column Spark can hash (maps and variants cannot be)."""
+    cols = [F.col(f"`{f.name}`") for f in df.schema.fields if _hashable(f.dataType)]
+    return F.xxhash64(*cols) if cols else F.lit(0)
+
+
 def with_positions(df: DataFrame, order_by: Sequence[Column | str],
                    position: str = "position",
                    num_partitions: int | None = None,
-                   materialize: bool = False) -> DataFrame:
+                   materialize: bool = False,
+                   unique_keys: bool = False) -> DataFrame:
     """Add ``position``: the 0-based rank of each row under ``order_by`` (ascending).
 
     Positions are dense and unique. Rows whose keys tie are placed next to
@@ -52,6 +70,13 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
     written once with a reliable ``checkpoint()``, so an expensive input (a
     keyword filter, an adapter) is computed once; the checkpoint folder must
     be shared storage, as ``spark.checkpoint.dir`` names it.
+
+    The tiebreaker is a row number, so a retried task must see its rows in
+    the same order. Stored (materialized) input does; otherwise each input
+    partition is first sorted by the keys and a hash of the whole row (as
+    Spark does before a round-robin repartition), so rows that still tie are
+    identical and interchangeable. With ``unique_keys`` (the caller knows no
+    two rows share their keys) no tiebreaker is needed at all.
     """
     spark = df.sparkSession
     if materialize:
@@ -60,10 +85,16 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order_by)
     tie, part, idx, offset, count = "__tie", "__part", "__idx", "__offset", "__rows"
+    if unique_keys:
+        ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    else:
+        if not materialize:
+            df = df.sortWithinPartitions(*keys, _row_hash(df))
+        ranged = (df.withColumn(tie, F.monotonically_increasing_id())
+                  .repartitionByRange(parts, *keys, F.col(tie))
+                  .sortWithinPartitions(*keys, F.col(tie)))
     ordered = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(parts, *keys, F.col(tie))
-        .sortWithinPartitions(*keys, F.col(tie))
+        ranged
         .withColumn(part, F.spark_partition_id())
         .withColumn(idx, F.monotonically_increasing_id()
                     .bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))

@@ -15,7 +15,7 @@ from prefspark.operators import filters, pairs
 from prefspark.operators.budget import fit_token_budget
 from prefspark.operators.metrics import preference_rewards, preference_summary
 from prefspark.operators.ordering import (
-    cap_positions, check_cap, preview, seeded_shuffle, shuffled_sample)
+    cap_positions, check_cap, preview, seeded_shuffle, shuffled_sample, with_positions)
 from prefspark.operators.ranking import rank_answers
 from prefspark.functions.template import chat_template
 
@@ -217,6 +217,24 @@ def test_shuffle_spreads_one_hot_group_of_copies(spark):
     assert copies == list(range(copies[0], copies[0] + 300))
 
 
+def test_positions_after_a_shuffle_are_repeatable(spark):
+    """Ties among rows that come out of an exchange still get the same positions
+    on every run of the plan, and rows with unique keys keep theirs."""
+    base = spark.range(0, 600).select(
+        (F.col("id") % 40).alias("k"), (F.col("id") % 7).alias("v"), F.col("id").alias("rid"))
+    shuffled = base.repartition(5, "v").select("k", "v")
+    first = sorted(map(tuple, with_positions(shuffled, ["k"]).collect()))
+    again = sorted(map(tuple, with_positions(shuffled, ["k"]).collect()))
+    assert first == again
+    assert sorted(p for _, _, p in first) == list(range(600))
+    by_k = {}
+    for k, _, p in first:
+        by_k.setdefault(k, []).append(p)
+    assert all(max(ps) - min(ps) == len(ps) - 1 for ps in by_k.values())
+    unique = with_positions(base.repartition(3), ["rid"], unique_keys=True)
+    assert {r.rid: r.position for r in unique.collect()} == {i: i for i in range(600)}
+
+
 def test_caps(spark):
     df = spark.range(0, 5).withColumnRenamed("id", "row_id")
     sizes = [shuffled_sample(df, "row_id", cap).count() for cap in (None, 0, 3, 99)]
