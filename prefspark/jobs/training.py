@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from prefspark.functions.text import token_count
 from prefspark.jobs.common import out_path, table
 from prefspark.operators import dpo, filters, pairs
+from prefspark.operators.metrics import preference_rewards
 from prefspark.operators.ordering import materialized
 from prefspark.operators.tokens import encode
 from prefspark.operators.upsert import committed_versions
@@ -78,6 +79,25 @@ def latest_state(spark: SparkSession, folder: str) -> dpo.TrainingState | None:
                              log)
 
 
+def _trained(spark: SparkSession, tables: str, vocab: DataFrame, settings: dpo.DpoSettings,
+             save_every: int) -> tuple[DataFrame, np.ndarray, np.ndarray, list[dict]]:
+    """Stored training pairs and the policy trained on them, resuming a saved run."""
+    size = dpo.vocabulary_size(vocab)
+    folder = run_folder(spark, tables, settings) + "/state"
+    resume = latest_state(spark, folder)
+    if resume is not None and resume.theta.size != size:
+        resume = None
+    train = materialized(training_pairs(table(spark, tables, "rated_pairs"), vocab))
+
+    def checkpoint(state: dpo.TrainingState) -> None:
+        if state.step == settings.steps or (save_every and state.step % save_every == 0):
+            save_state(spark, folder, state)
+
+    theta, theta_ref, log = dpo.train_policy(train, size, settings, resume=resume,
+                                             on_step=checkpoint)
+    return train, theta, theta_ref, log
+
+
 def train_dpo_policy(spark: SparkSession, tables: str,
                      settings: dpo.DpoSettings = dpo.DpoSettings(),
                      save_every: int = 5) -> DataFrame:
@@ -93,19 +113,8 @@ def train_dpo_policy(spark: SparkSession, tables: str,
     and its implicit reward ``beta * (logprob - ref_logprob)``.
     """
     vocab = table(spark, tables, "vocab")
-    size = dpo.vocabulary_size(vocab)
     root = run_folder(spark, tables, settings)
-    resume = latest_state(spark, f"{root}/state")
-    if resume is not None and resume.theta.size != size:
-        resume = None
-    train = materialized(training_pairs(table(spark, tables, "rated_pairs"), vocab))
-
-    def checkpoint(state: dpo.TrainingState) -> None:
-        if save_every and state.step % save_every == 0:
-            save_state(spark, f"{root}/state", state)
-
-    theta, theta_ref, log = dpo.train_policy(train, size, settings, resume=resume,
-                                             on_step=checkpoint)
+    train, theta, theta_ref, log = _trained(spark, tables, vocab, settings, save_every)
     spark.createDataFrame([tuple(r.values()) for r in log], LOG_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(f"{root}/log")
     weights = spark.createDataFrame(
@@ -123,6 +132,24 @@ def train_dpo_policy(spark: SparkSession, tables: str,
         "token_id", "piece", "ref_logprob", "logprob", "reward")
 
 
+def dpo_pair_rewards(spark: SparkSession, tables: str,
+                     settings: dpo.DpoSettings = dpo.DpoSettings(),
+                     save_every: int = 5) -> DataFrame:
+    """Implicit rewards of the trained policy on every training pair.
+
+    Trains as :func:`train_dpo_policy` does, or picks up its saved state, then
+    scores each pair: ``reward_chosen`` and ``reward_rejected`` (``beta`` times
+    the policy-to-reference log-ratio of each reply), ``margin``, ``loss`` and
+    ``correct`` (margin above 0). Pairs with ``correct`` false are those the
+    preference signal, as the policy learned it, still ranks the wrong way.
+    """
+    vocab = table(spark, tables, "vocab")
+    train, theta, theta_ref, _ = _trained(spark, tables, vocab, settings, save_every)
+    logps = dpo.sequence_log_probs(train, "pair_id", theta, theta_ref)
+    return preference_rewards(logps, settings.beta).select(
+        "pair_id", "reward_chosen", "reward_rejected", "margin", "loss", "correct")
+
+
 def run_folder(spark: SparkSession, tables: str, settings: dpo.DpoSettings) -> str:
     """Output folder of a training run: one per input and settings, so a rerun
     resumes only its own run."""

@@ -204,3 +204,25 @@ def test_job_resumes_from_its_saved_state(spark, scratch_dir):
     assert resumed.keys() == clean.keys()
     for k, row in clean.items():
         assert resumed[k]["logprob"] == pytest.approx(row["logprob"], abs=1e-12)
+
+
+def test_pair_rewards_agree_with_the_trained_policy(spark):
+    tables = data_dir("sf0.001")
+    settings = dpo.DpoSettings(steps=3)
+    policy = {r["token_id"]: r for r in training.train_dpo_policy(
+        spark, tables, settings).collect()}
+    rewards = {r["pair_id"]: r for r in training.dpo_pair_rewards(
+        spark, tables, settings).collect()}
+    vocab = spark.read.parquet(f"{tables}/vocab.parquet")
+    pairs_in = training.training_pairs(spark.read.parquet(f"{tables}/rated_pairs.parquet"),
+                                       vocab).collect()
+    assert len(rewards) == len(pairs_in) > 0
+
+    def ratio(ids):
+        return 0.1 * sum(policy[t]["logprob"] - policy[t]["ref_logprob"] for t in ids)
+
+    for row in pairs_in:
+        got = rewards[row["pair_id"]]
+        assert got["reward_chosen"] == pytest.approx(ratio(row["chosen"]), abs=1e-9)
+        assert got["reward_rejected"] == pytest.approx(ratio(row["rejected"]), abs=1e-9)
+        assert got["correct"] == (got["margin"] > 0)
