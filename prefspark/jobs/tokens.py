@@ -69,7 +69,7 @@ def batch_ready_pairs(spark: SparkSession, tables: str) -> DataFrame:
     ids = encode(templated, dict(zip(IDS, ("prompt", "chosen", "rejected"))),
                  table(spark, tables, "vocab"), key="pair_id", null_as_empty=True)
     fitted = fit_budget(ids)
-    out = pad_batches(fitted, _pad_id(spark, tables))
+    out = pad_batches(fitted, _pad_id(spark, tables), materialize=True)
     return out.select("pair_id", "position", "batch", "step", "truncated", "prompt_ids",
                       "prompt_mask", "chosen_ids", "chosen_mask", "rejected_ids",
                       "rejected_mask")
