@@ -54,3 +54,25 @@ def test_small_cap_is_a_top_k(spark):
 def test_aggregates_combine_before_exchange(spark):
     plan = _plan(reports.filter_yield_by_source(spark, data_dir("sf0.001")))
     assert "partial_sum" in plan or "partial_count" in plan
+
+
+def test_batches_read_stored_tokens(spark):
+    """The tokenized pairs are stored before the shuffle reads them, so the
+    vocabulary lookup is not run again under the ranking."""
+    df = tokens.batch_ready_pairs(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "explode" not in plan
+
+
+def test_training_step_sends_weights_as_one_literal(spark):
+    """A DPO step's weights are folded into a literal array: no join, no Python."""
+    import numpy as np
+    from pyspark.sql import functions as F
+    from prefspark.operators import dpo
+    df = dpo.reply_ids(spark.createDataFrame(
+        [(1, [0, 1], [2])], "pair_id bigint, chosen_input_ids array<int>, "
+                            "rejected_input_ids array<int>"), "pair_id")
+    chosen, rejected = dpo.log_ratios(df, np.zeros(3) + 0.5, np.zeros(3))
+    plan = _plan(df.select((chosen - rejected).alias("m")).agg(F.sum("m")))
+    assert "split(" not in plan and "Join" not in plan and "EvalPython" not in plan
