@@ -7,10 +7,10 @@ transformation that composes with ``DataFrame.transform``:
   chat template, tokenizer splitting, preference loss)
 * ``prefspark.operators``  row filters, source adapters, seeded shuffle and
   caps, tokenization against a vocabulary table, token budgets, batching,
-  preference metrics, quarantine
+  preference metrics, quarantine, DPO training of a bag-of-words policy
 * ``prefspark.sources``    JSON-lines and named-split readers and writers
 * ``prefspark.plans``      multi-step pipelines (source dispatch, templating,
-  tokenizing, mixed sources)
+  tokenizing, mixed sources, prepare then train)
 * ``prefspark.streaming``  Structured Streaming versions of the stateless
   steps and of the metric aggregation
 * ``prefspark.jobs``       ready-made jobs over a folder of Parquet tables

@@ -5,96 +5,34 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.functions.text import token_count
 from prefspark.jobs.common import out_path, table
 from prefspark.operators import dpo, filters, pairs
 from prefspark.operators.metrics import preference_rewards
 from prefspark.operators.ordering import materialized
-from prefspark.operators.tokens import encode
-from prefspark.operators.upsert import committed_versions
-
-#: Sequence budget of the trainer: the prompt keeps at most 128 tokens and
-#: prompt plus reply at most 512.
-MAX_LENGTH, MAX_PROMPT_LENGTH = 512, 128
-
-LOG_SCHEMA = ("step int, pairs double, loss double, accuracy double, reward_chosen double, "
-              "reward_rejected double, margin double, grad_norm double")
 
 
 def training_pairs(rated: DataFrame, vocab: DataFrame) -> DataFrame:
     """Rated pairs that pass the quality filter, one per pair id, as reply id arrays.
 
-    Replies keep what fits the budget beside the (at most 128-token) prompt,
-    as the trainer truncates them. Only the replies are looked up in the
-    vocabulary; the prompt is only counted.
+    Replies keep what fits the 512-token budget beside the (at most
+    128-token) prompt, as the trainer truncates them.
     """
     kept = pairs.pairs_from_plain(filters.filter_rated_pairs(rated), keep="pair_id")
     # Re-delivered rows are identical copies of their pair.
     unique = kept.dropDuplicates(["pair_id"])
-    budget = F.lit(MAX_LENGTH) - F.least(token_count("prompt"), F.lit(MAX_PROMPT_LENGTH))
-    encoded = encode(unique.withColumn("budget", budget),
-                     {"chosen_input_ids": "chosen", "rejected_input_ids": "rejected"}, vocab,
-                     key="pair_id", carry=["budget"],
-                     limits={"chosen_input_ids": MAX_LENGTH, "rejected_input_ids": MAX_LENGTH},
-                     null_as_empty=True)
-    fitted = encoded.select(
-        "pair_id", F.slice("chosen_input_ids", 1, F.col("budget").cast("int"))
-        .alias("chosen_input_ids"),
-        F.slice("rejected_input_ids", 1, F.col("budget").cast("int")).alias("rejected_input_ids"))
-    return dpo.reply_ids(fitted, "pair_id")
-
-
-STATE_SCHEMA = "token_id int, theta_ref double, theta double, m1 double, m2 double"
-
-
-def save_state(spark: SparkSession, folder: str, state: dpo.TrainingState) -> None:
-    """Write the state under ``<folder>/step=<n>``: weights first, then the log.
-
-    The log's commit marker marks the step as saved, so a stopped write is
-    never resumed from.
-    """
-    path = f"{folder}/step={state.step}"
-    rows = [(i, float(a), float(b), float(c), float(d)) for i, (a, b, c, d) in
-            enumerate(zip(state.theta_ref, state.theta, state.m1, state.m2))]
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
-        .parquet(f"{path}/weights")
-    spark.createDataFrame([tuple(e.values()) for e in state.log], LOG_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/log")
-
-
-def latest_state(spark: SparkSession, folder: str) -> dpo.TrainingState | None:
-    """The most advanced saved state under ``folder``, or None."""
-    steps = committed_versions(spark, folder, prefix="step=", marker="log/_SUCCESS")
-    if not steps:
-        return None
-    path = f"{folder}/step={steps[-1]}"
-    weights = spark.read.parquet(f"{path}/weights").orderBy("token_id").collect()
-    log = [r.asDict() for r in spark.read.parquet(f"{path}/log").orderBy("step").collect()]
-    vec = {c: np.array([r[c] for r in weights]) for c in ("theta_ref", "theta", "m1", "m2")}
-    return dpo.TrainingState(steps[-1], vec["theta_ref"], vec["theta"], vec["m1"], vec["m2"],
-                             log)
+    return dpo.training_ids(unique, vocab, "pair_id")
 
 
 def _trained(spark: SparkSession, tables: str, vocab: DataFrame, settings: dpo.DpoSettings,
              save_every: int) -> tuple[DataFrame, np.ndarray, np.ndarray, list[dict]]:
     """Stored training pairs and the policy trained on them, resuming a saved run."""
     size = dpo.vocabulary_size(vocab)
-    folder = run_folder(spark, tables, settings) + "/state"
-    resume = latest_state(spark, folder)
-    if resume is not None and resume.theta.size != size:
-        resume = None
     train = materialized(training_pairs(table(spark, tables, "rated_pairs"), vocab))
-
-    def checkpoint(state: dpo.TrainingState) -> None:
-        if state.step == settings.steps or (save_every and state.step % save_every == 0):
-            save_state(spark, folder, state)
-
-    theta, theta_ref, log = dpo.train_policy(train, size, settings, resume=resume,
-                                             on_step=checkpoint)
+    folder = run_folder(spark, tables, settings) + "/state"
+    theta, theta_ref, log = dpo.fit(spark, train, size, folder, settings, save_every)
     return train, theta, theta_ref, log
 
 
@@ -104,29 +42,21 @@ def train_dpo_policy(spark: SparkSession, tables: str,
     """Fine-tune a bag-of-words policy on the rated pairs with DPO, beta 0.1.
 
     The tokenized pairs are checkpointed once; each optimizer step is one
-    pass over them. Every ``save_every`` steps the weights, optimizer moments
-    and log are saved under ``models/dpo_policy/<run>/state``, and a rerun of
-    the same input and settings continues from the last saved step, so losing
-    the driver costs at most ``save_every`` steps. The trained policy (one row
-    per token id) and the per-step log are written beside it; the policy is
-    returned with each token's piece, reference and trained log-probability,
-    and its implicit reward ``beta * (logprob - ref_logprob)``.
+    pass over them. Every ``save_every`` steps, and after the last, the
+    weights, optimizer moments and log are saved under
+    ``models/dpo_policy/<run>/state``, and a rerun of the same input and
+    settings continues from the last saved step, so losing the driver costs at
+    most ``save_every`` steps. The trained policy (one row per token id) and
+    the per-step log are written beside it; the policy is returned with each
+    token's piece, reference and trained log-probability, and its implicit
+    reward ``beta * (logprob - ref_logprob)``.
     """
     vocab = table(spark, tables, "vocab")
     root = run_folder(spark, tables, settings)
-    train, theta, theta_ref, log = _trained(spark, tables, vocab, settings, save_every)
-    spark.createDataFrame([tuple(r.values()) for r in log], LOG_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/log")
-    weights = spark.createDataFrame(
-        [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(theta_ref, theta))],
-        "token_id int, ref_logit double, logit double")
-    logz, logz_ref = dpo.log_normalizer(theta), dpo.log_normalizer(theta_ref)
-    policy = weights.select(
-        "token_id", (F.col("ref_logit") - F.lit(logz_ref)).alias("ref_logprob"),
-        (F.col("logit") - F.lit(logz)).alias("logprob"))
-    policy = policy.withColumn(
-        "reward", F.lit(settings.beta) * (F.col("logprob") - F.col("ref_logprob")))
-    policy.write.mode("overwrite").parquet(f"{root}/policy")
+    _, theta, theta_ref, log = _trained(spark, tables, vocab, settings, save_every)
+    dpo.log_table(spark, log).coalesce(1).write.mode("overwrite").parquet(f"{root}/log")
+    dpo.policy_table(spark, theta, theta_ref, settings.beta).write.mode("overwrite") \
+        .parquet(f"{root}/policy")
     pieces = vocab.groupBy("token_id").agg(F.min("piece").alias("piece"))
     return spark.read.parquet(f"{root}/policy").join(pieces, "token_id", "left").select(
         "token_id", "piece", "ref_logprob", "logprob", "reward")

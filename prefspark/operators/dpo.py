@@ -32,10 +32,13 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefspark.functions.preference import dpo_loss
+from prefspark.functions.text import token_count
+from prefspark.operators.tokens import encode
+from prefspark.operators.upsert import committed_versions
 
 #: Largest vocabulary whose weights are sent inside the plan (about 5 MB of
 #: text at this size); the weights and gradient held on the driver are this long.
@@ -59,6 +62,39 @@ class DpoSettings:
     adam_eps: float = 1e-8
 
 
+#: Sequence budget of the trainer: the prompt keeps at most 128 tokens and
+#: prompt plus reply at most 512.
+MAX_LENGTH, MAX_PROMPT_LENGTH = 512, 128
+
+LOG_SCHEMA = ("step int, pairs double, loss double, accuracy double, reward_chosen double, "
+              "reward_rejected double, margin double, grad_norm double")
+STATE_SCHEMA = "token_id int, theta_ref double, theta double, m1 double, m2 double"
+
+
+def training_ids(pairs: DataFrame, vocab: DataFrame, key: str,
+                 max_length: int = MAX_LENGTH,
+                 max_prompt_length: int = MAX_PROMPT_LENGTH) -> DataFrame:
+    """``(key, chosen, rejected)`` reply id arrays of ``(key, prompt, chosen, rejected)`` pairs.
+
+    Replies keep what fits the budget beside the (at most
+    ``max_prompt_length``-token) prompt, as the trainer truncates them. Only
+    the replies are looked up in the vocabulary; the prompt is only counted.
+    ``key`` must be unique and never null; null replies count as empty.
+    """
+    budget = F.lit(max_length) - F.least(token_count("prompt"), F.lit(max_prompt_length))
+    encoded = encode(pairs.withColumn("__budget", budget),
+                     {"chosen_input_ids": "chosen", "rejected_input_ids": "rejected"}, vocab,
+                     key=key, carry=["__budget"],
+                     limits={"chosen_input_ids": max_length, "rejected_input_ids": max_length},
+                     null_as_empty=True)
+    fitted = encoded.select(
+        key, F.slice("chosen_input_ids", 1, F.col("__budget").cast("int"))
+        .alias("chosen_input_ids"),
+        F.slice("rejected_input_ids", 1, F.col("__budget").cast("int"))
+        .alias("rejected_input_ids"))
+    return reply_ids(fitted, key)
+
+
 def reply_ids(df: DataFrame, key: str, chosen: str = "chosen_input_ids",
               rejected: str = "rejected_input_ids") -> DataFrame:
     """``(key, chosen, rejected)`` id arrays; a null list counts as an empty reply."""
@@ -225,6 +261,80 @@ def train_policy(pairs: DataFrame, size: int, settings: DpoSettings = DpoSetting
     return state.theta, state.theta_ref, state.log
 
 
+def policy_table(spark: SparkSession, theta: np.ndarray, theta_ref: np.ndarray,
+                 beta: float) -> DataFrame:
+    """The trained policy as a table: one row per token id.
+
+    ``ref_logprob`` and ``logprob`` are the reference and trained
+    log-probabilities, ``reward`` is ``beta * (logprob - ref_logprob)``. Built
+    from vocabulary-sized vectors, so its size is bounded by :data:`MAX_VOCAB`.
+    """
+    weights = spark.createDataFrame(
+        [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(theta_ref, theta))],
+        "token_id int, ref_logit double, logit double")
+    logz, logz_ref = log_normalizer(theta), log_normalizer(theta_ref)
+    policy = weights.select(
+        "token_id", (F.col("ref_logit") - F.lit(logz_ref)).alias("ref_logprob"),
+        (F.col("logit") - F.lit(logz)).alias("logprob"))
+    return policy.withColumn("reward",
+                             F.lit(float(beta)) * (F.col("logprob") - F.col("ref_logprob")))
+
+
+def log_table(spark: SparkSession, log: list[dict]) -> DataFrame:
+    """The per-step training log as a table."""
+    return spark.createDataFrame([tuple(e.values()) for e in log], LOG_SCHEMA)
+
+
+def save_state(spark: SparkSession, folder: str, state: TrainingState) -> None:
+    """Write the state under ``<folder>/step=<n>``: weights first, then the log.
+
+    The log's commit marker marks the step as saved, so a stopped write is
+    never resumed from. ``folder`` must be storage the next run can reach.
+    """
+    path = f"{folder}/step={state.step}"
+    rows = [(i, float(a), float(b), float(c), float(d)) for i, (a, b, c, d) in
+            enumerate(zip(state.theta_ref, state.theta, state.m1, state.m2))]
+    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path}/weights")
+    log_table(spark, state.log).coalesce(1).write.mode("overwrite").parquet(f"{path}/log")
+
+
+def latest_state(spark: SparkSession, folder: str, size: int | None = None
+                 ) -> TrainingState | None:
+    """The most advanced saved state under ``folder`` (of ``size`` weights), or None."""
+    steps = committed_versions(spark, folder, prefix="step=", marker="log/_SUCCESS")
+    if not steps:
+        return None
+    path = f"{folder}/step={steps[-1]}"
+    weights = spark.read.parquet(f"{path}/weights").orderBy("token_id").collect()
+    if size is not None and len(weights) != size:
+        return None
+    log = [r.asDict() for r in spark.read.parquet(f"{path}/log").orderBy("step").collect()]
+    vec = {c: np.array([r[c] for r in weights]) for c in ("theta_ref", "theta", "m1", "m2")}
+    return TrainingState(steps[-1], vec["theta_ref"], vec["theta"], vec["m1"], vec["m2"], log)
+
+
+def fit(spark: SparkSession, train: DataFrame, size: int, folder: str | None = None,
+        settings: DpoSettings = DpoSettings(), save_every: int = 5,
+        printer=print) -> tuple[np.ndarray, np.ndarray, list[dict]]:
+    """:func:`train_policy` that saves its state under ``folder`` and resumes from it.
+
+    The state is saved every ``save_every`` steps and after the last one; a
+    run given the folder of an earlier run with the same input and settings
+    continues from its last saved step.
+    """
+    if folder is None:
+        return train_policy(train, size, settings, printer=printer)
+    resume = latest_state(spark, folder, size)
+
+    def checkpoint(state: TrainingState) -> None:
+        if state.step == settings.steps or (save_every and state.step % save_every == 0):
+            save_state(spark, folder, state)
+
+    return train_policy(train, size, settings, printer=printer, resume=resume,
+                        on_step=checkpoint)
+
+
 def sequence_log_probs(pairs: DataFrame, key: str, theta: np.ndarray,
                        theta_ref: np.ndarray) -> DataFrame:
     """Per pair: policy and reference log-probabilities of both replies.
@@ -244,5 +354,7 @@ def sequence_log_probs(pairs: DataFrame, key: str, theta: np.ndarray,
                         logp("rejected", ref, logz_ref).alias("ref_rejected"))
 
 
-__all__ = ["DpoSettings", "MAX_VOCAB", "log_normalizer", "reference_weights", "reply_ids", "sequence_log_probs",
-           "step_statistics", "train_policy", "TrainingState", "vocabulary_size"]
+__all__ = ["DpoSettings", "MAX_VOCAB", "TrainingState", "fit", "latest_state", "log_normalizer",
+           "log_table", "policy_table", "reference_weights", "reply_ids", "save_state",
+           "sequence_log_probs", "step_statistics", "train_policy", "training_ids",
+           "vocabulary_size"]

@@ -175,7 +175,7 @@ def test_job_resumes_from_its_saved_state(spark, scratch_dir):
         clean = {r["token_id"]: r for r in training.train_dpo_policy(
             spark, tables, settings, save_every=2).collect()}
         state_root = training.run_folder(spark, tables, settings) + "/state"
-        saved = training.latest_state(spark, state_root)
+        saved = dpo.latest_state(spark, state_root)
         assert saved is not None and saved.step == 4 and len(saved.log) == 4
 
         # A run stopped after its second step left only that step's state.
@@ -189,14 +189,14 @@ def test_job_resumes_from_its_saved_state(spark, scratch_dir):
             pass
 
         def save_then_stop(state):
-            training.save_state(spark, folder, state)
+            dpo.save_state(spark, folder, state)
             if state.step == 2:
                 raise Stop()
 
         with pytest.raises(Stop):
             dpo.train_policy(train, dpo.vocabulary_size(vocab), settings,
                              printer=lambda *_: None, on_step=save_then_stop)
-        assert training.latest_state(spark, folder).step == 2
+        assert dpo.latest_state(spark, folder).step == 2
         resumed = {r["token_id"]: r for r in training.train_dpo_policy(
             spark, tables, settings, save_every=2).collect()}
     finally:
@@ -226,3 +226,28 @@ def test_pair_rewards_agree_with_the_trained_policy(spark):
         assert got["reward_chosen"] == pytest.approx(ratio(row["chosen"]), abs=1e-9)
         assert got["reward_rejected"] == pytest.approx(ratio(row["rejected"]), abs=1e-9)
         assert got["correct"] == (got["margin"] > 0)
+
+
+def test_prepare_and_train_from_a_source(spark, scratch_dir):
+    from prefspark.plans.train import prepare_and_train
+    tables = data_dir("sf0.001")
+    vocab = spark.read.parquet(f"{tables}/vocab.parquet")
+    settings = dpo.DpoSettings(steps=3)
+    printed = []
+    policy, log = prepare_and_train(spark, vocab, source="renamed", cap=150, tables=tables,
+                                    output=f"{scratch_dir}/run", settings=settings,
+                                    printer=printed.append)
+    steps = sorted(log.collect(), key=lambda r: r.step)
+    code_pairs = spark.read.parquet(f"{tables}/code_pairs.parquet").count()
+    assert [r.step for r in steps] == [0, 1, 2, 3]
+    assert steps[0].pairs == min(150, code_pairs)
+    assert steps[-1].loss < steps[0].loss
+    first = {r.token_id: r.logprob for r in policy.collect()}
+    assert len(first) == vocab.count()
+    assert any(line.startswith("dataset renamed:") for line in printed)
+    # A rerun with the same arguments resumes from the saved last step.
+    again, log2 = prepare_and_train(spark, vocab, source="renamed", cap=150, tables=tables,
+                                    output=f"{scratch_dir}/run", settings=settings,
+                                    printer=lambda *_: None)
+    assert {r.token_id: r.logprob for r in again.collect()} == first
+    assert log2.count() == 4
