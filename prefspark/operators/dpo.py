@@ -164,12 +164,16 @@ def _sequence_sum(ids: str, weights: Column) -> Column:
 
 def log_ratios(pairs: DataFrame, theta: np.ndarray, theta_ref: np.ndarray) -> tuple[Column,
                                                                                       Column]:
-    """Columns with each reply's ``log policy - log reference`` under ``theta``."""
-    delta = _weights_literal(theta - theta_ref)
-    gap = F.lit(log_normalizer(theta) - log_normalizer(theta_ref))
-    chosen = _sequence_sum("chosen", delta) - F.size("chosen") * gap
-    rejected = _sequence_sum("rejected", delta) - F.size("rejected") * gap
-    return chosen, rejected
+    """Columns with each reply's ``log policy - log reference`` under ``theta``.
+
+    The per-token log-probability differences already include both
+    normalizers, so the step's only changing value is the literal array.
+    Spark's generated code refers to an array literal rather than spelling it
+    out, so every step runs the same compiled code.
+    """
+    per_token = (theta - log_normalizer(theta)) - (theta_ref - log_normalizer(theta_ref))
+    delta = _weights_literal(per_token)
+    return _sequence_sum("chosen", delta), _sequence_sum("rejected", delta)
 
 
 def step_statistics(pairs: DataFrame, theta: np.ndarray, theta_ref: np.ndarray,
@@ -342,16 +346,12 @@ def sequence_log_probs(pairs: DataFrame, key: str, theta: np.ndarray,
     The columns match an evaluation table of log-probabilities, so the
     preference metrics apply to a trained policy directly.
     """
-    logz, logz_ref = log_normalizer(theta), log_normalizer(theta_ref)
-    policy, ref = _weights_literal(theta), _weights_literal(theta_ref)
-
-    def logp(ids: str, weights: Column, norm: float) -> Column:
-        return _sequence_sum(ids, weights) - F.size(ids) * F.lit(norm)
-
-    return pairs.select(key, logp("chosen", policy, logz).alias("policy_chosen"),
-                        logp("rejected", policy, logz).alias("policy_rejected"),
-                        logp("chosen", ref, logz_ref).alias("ref_chosen"),
-                        logp("rejected", ref, logz_ref).alias("ref_rejected"))
+    policy = _weights_literal(theta - log_normalizer(theta))
+    ref = _weights_literal(theta_ref - log_normalizer(theta_ref))
+    return pairs.select(key, _sequence_sum("chosen", policy).alias("policy_chosen"),
+                        _sequence_sum("rejected", policy).alias("policy_rejected"),
+                        _sequence_sum("chosen", ref).alias("ref_chosen"),
+                        _sequence_sum("rejected", ref).alias("ref_rejected"))
 
 
 __all__ = ["DpoSettings", "MAX_VOCAB", "TrainingState", "fit", "latest_state", "log_normalizer",
