@@ -36,14 +36,26 @@ def piece_id(vocab: DataFrame, piece: str) -> int | None:
     return None if row is None else row[0]
 
 
-def lookup_table(vocab: DataFrame) -> DataFrame:
-    """``(piece, token_id)`` with one id per piece, broadcast when its size allows."""
+def lookup_table(vocab: DataFrame, rows: int | None = None) -> DataFrame:
+    """``(piece, token_id)`` with one id per piece, broadcast when its size allows.
+
+    ``rows`` is the vocabulary's row count when the caller already has it.
+    """
     table = vocab.groupBy("piece").agg(F.min("token_id").alias("token_id"))
-    if vocab.count() <= BROADCAST_VOCAB_ROWS:
+    if (vocab.count() if rows is None else rows) <= BROADCAST_VOCAB_ROWS:
         return F.broadcast(table)
     return table
 
 
+def _unk_and_rows(vocab: DataFrame, unk_piece: str) -> tuple[int, int]:
+    """The unknown piece's id and the vocabulary's row count, in one small job."""
+    row = vocab.agg(F.min(F.when(F.col("piece") == F.lit(unk_piece), F.col("token_id")))
+                    .alias("unk"), F.count(F.lit(1)).alias("rows")).first()
+    if row["unk"] is None:
+        raise ValueError(f"vocabulary has no {unk_piece!r} piece")
+    return row["unk"], row["rows"]
+
+
 def _entry_of(field_index: int):
     def entry(piece, pos):
         return F.struct(F.lit(field_index).alias("f"), pos.alias("pos"), piece.alias("piece"))
@@ -77,9 +89,7 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
     row order is (a file scan, or rows sorted within their partitions), so
     pass a key for input that comes out of an aggregation or a join.
     """
-    unk = piece_id(vocab, unk_piece)
-    if unk is None:
-        raise ValueError(f"vocabulary has no {unk_piece!r} piece")
+    unk, vocab_rows = _unk_and_rows(vocab, unk_piece)
     names = list(texts)
     limits = dict(limits or {})
     keys = [key] if isinstance(key, str) else list(key or [])
@@ -111,7 +121,7 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
         ([f"__count{i}" for i in range(len(names))] if counts else [])
     exploded = prepared.select(*rows, *keep, *side,
                                F.explode_outer("__entries").alias("__e"))
-    table = lookup_table(vocab)
+    table = lookup_table(vocab, vocab_rows)
     joined = exploded.join(table, exploded["__e.piece"] == table["piece"], "left")
     entry = F.struct(F.col("__e.f").alias("f"), F.col("__e.pos").alias("pos"),
                      F.coalesce(F.col("token_id"), F.lit(unk)).cast("int").alias("id"))
@@ -136,16 +146,14 @@ def piece_lookups(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataF
 
     For statistics over pieces (no regrouping by row, so no per-row exchange).
     """
-    unk = piece_id(vocab, unk_piece)
-    if unk is None:
-        raise ValueError(f"vocabulary has no {unk_piece!r} piece")
+    unk, vocab_rows = _unk_and_rows(vocab, unk_piece)
     stacked = None
     for name, col in texts.items():
         part = df.select(F.lit(name).alias("field"),
                          F.explode(token_pieces(F.col(col) if isinstance(col, str) else col))
                          .alias("piece"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    table = lookup_table(vocab)
+    table = lookup_table(vocab, vocab_rows)
     joined = stacked.join(table, "piece", "left")
     token = F.coalesce(F.col("token_id"), F.lit(unk))
     return joined.select("field", (token == F.lit(unk)).alias("unknown"))
