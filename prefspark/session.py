@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -42,16 +43,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         "spark.checkpoint.dir", None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """With a local master every task runs in this process, so a folder on
+    this machine is storage all of them reach; on a cluster it is not."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to.
+
+    Uses the folder the session names; with none named, a local master gets a
+    fresh local folder and a cluster is an error.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir()
     configured = checkpoint_dir(spark)
     if not configured:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder every "
-            "executor can reach")
+        if not _is_local(spark):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir to a folder every "
+                "executor can reach")
+        configured = os.path.join(tempfile.mkdtemp(prefix="prefspark-"), "checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -60,7 +73,9 @@ def output_root(spark: SparkSession) -> str:
     """Folder the ready-made jobs write their outputs under.
 
     ``spark.prefspark.outputDir`` if set, else ``<spark.checkpoint.dir>/prefspark``.
-    Both must name storage shared by all executors.
+    Both must name storage shared by all executors. With neither set, a local
+    master uses the folder :func:`ensure_checkpoint_dir` picks, and a cluster
+    is an error.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -69,6 +84,8 @@ def output_root(spark: SparkSession) -> str:
         spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+        if not base and _is_local(spark):
+            base = ensure_checkpoint_dir(spark)
         if base:
             base = os.path.dirname(base.rstrip("/"))
     if not base:
