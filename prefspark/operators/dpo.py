@@ -45,8 +45,9 @@ from prefspark.operators.upsert import committed_versions
 MAX_VOCAB = 262_144
 
 # Pseudo token ids that carry per-pair sums through the same aggregation as
-# the per-token gradient terms.
+# the per-token gradient terms; summed vectors hold them in their first slots.
 _GAP_TERM, _LOSS, _CORRECT, _PAIRS, _REWARD_CHOSEN, _REWARD_REJECTED = range(-1, -7, -1)
+_PSEUDO = 6
 
 
 @dataclass(frozen=True)
@@ -122,10 +123,9 @@ def _token_sums(df: DataFrame, entries: Column, size: int) -> np.ndarray:
     """
     sums = (df.select(F.explode(entries).alias("e"))
             .groupBy(F.col("e.id").alias("id")).agg(F.sum("e.v").alias("v"))
-            .collect())
-    out = np.zeros(size + 6)
-    for row in sums:
-        out[row["id"] + 6] = row["v"]
+            .toPandas())
+    out = np.zeros(size + _PSEUDO)
+    out[sums["id"].to_numpy(dtype=np.int64) + _PSEUDO] = sums["v"].to_numpy(dtype=np.float64)
     return out
 
 
@@ -138,7 +138,7 @@ def reference_weights(pairs: DataFrame, size: int, smoothing: float = 1.0) -> np
     one = F.lit(1.0)
     entries = F.concat(F.transform("chosen", lambda t: _entry(t, one)),
                        F.transform("rejected", lambda t: _entry(t, one)))
-    counts = _token_sums(pairs, entries, size)[6:]
+    counts = _token_sums(pairs, entries, size)[_PSEUDO:]
     smoothed = counts + smoothing
     return np.log(smoothed / smoothed.sum())
 
@@ -196,17 +196,18 @@ def step_statistics(pairs: DataFrame, theta: np.ndarray, theta_ref: np.ndarray,
         F.transform("rejected", lambda t: _entry(t, -g)),
         F.array(*[_entry(F.lit(k), v) for k, v in per_pair]))
     sums = _token_sums(scored, entries, theta.size)
-    n = float(sums[_PAIRS + 6])
+    n = float(sums[_PAIRS + _PSEUDO])
     stats = {"pairs": n}
     if n == 0:
         return np.zeros_like(theta), stats | {"loss": None, "accuracy": None,
                                                "reward_chosen": None, "reward_rejected": None,
                                                "margin": None}
     p = np.exp(theta - log_normalizer(theta))
-    grad = -(beta / n) * (sums[6:] - p * sums[_GAP_TERM + 6])
-    rc, rr = float(sums[_REWARD_CHOSEN + 6] / n), float(sums[_REWARD_REJECTED + 6] / n)
-    return grad, stats | {"loss": float(sums[_LOSS + 6] / n),
-                          "accuracy": float(sums[_CORRECT + 6] / n),
+    grad = -(beta / n) * (sums[_PSEUDO:] - p * sums[_GAP_TERM + _PSEUDO])
+    rc = float(sums[_REWARD_CHOSEN + _PSEUDO] / n)
+    rr = float(sums[_REWARD_REJECTED + _PSEUDO] / n)
+    return grad, stats | {"loss": float(sums[_LOSS + _PSEUDO] / n),
+                          "accuracy": float(sums[_CORRECT + _PSEUDO] / n),
                           "reward_chosen": rc, "reward_rejected": rr, "margin": rc - rr}
 
 
