@@ -214,13 +214,18 @@ def quarantine_unusable_rows(spark: SparkSession, tables: str) -> DataFrame:
     }
     results = []
     for source, (df, key, reasons) in flagged.items():
-        tagged = df.withColumn("reasons", F.filter(F.array(*[
-            F.when(cond, F.lit(reason)) for reason, cond in reasons]), lambda x: x.isNotNull()))
-        bad = tagged.where(F.size("reasons") > 0)
-        bad.write.mode("overwrite").parquet(out_path(spark, "quarantine", source))
-        results.append(bad.select(F.lit(source).alias("source"),
-                                  F.col(key).cast("bigint").alias("row_id"),
-                                  F.explode("reasons").alias("reason")))
+        # The reasons refer to columns by name, so they apply to the input and
+        # to the stored quarantine alike.
+        tags = F.filter(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in reasons]),
+                        lambda x: x.isNotNull())
+        # Offending rows are written as they are; the listing is then built
+        # from the quarantine, which holds only those rows.
+        path = out_path(spark, "quarantine", source)
+        df.where(F.size(tags) > 0).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        results.append(stored.select(F.lit(source).alias("source"),
+                                     F.col(key).cast("bigint").alias("row_id"),
+                                     F.explode(tags).alias("reason")))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

@@ -339,3 +339,20 @@ def test_dataframe_entry_points(spark):
                                   "file string, line string")
     got = sorted(tuple(r) for r in dataset_summary(lines).collect())
     assert got == [("b", "b", 1), ("x/a.v2.jsonl", "a.v2", 1)]
+
+
+def test_quarantine_holds_offending_rows_unchanged(spark):
+    from prefspark.jobs.common import out_path
+    from prefspark.jobs.reports import quarantine_unusable_rows
+    from tests.conftest import data_dir
+    tables = data_dir("odd")
+    listed = quarantine_unusable_rows(spark, tables).collect()
+    for source in ("chat_prefs", "scored_comparisons", "qa_threads"):
+        original = spark.read.parquet(f"{tables}/{source}.parquet")
+        stored = spark.read.parquet(out_path(spark, "quarantine", source))
+        assert stored.columns == original.columns
+        ids = {r.row_id for r in listed if r.source == source}
+        key = original.columns[0]
+        assert {r[key] for r in stored.select(key).collect()} == ids
+        # Each stored row is an input row as it was.
+        assert stored.exceptAll(original.select(*stored.columns)).count() == 0
