@@ -62,6 +62,13 @@ class DpoSettings:
     adam_betas: tuple[float, float] = (0.9, 0.999)
     adam_eps: float = 1e-8
 
+    def __post_init__(self) -> None:
+        # A zero smoothing would give unseen tokens a log-probability of -inf.
+        if not (self.beta > 0 and self.smoothing > 0 and self.learning_rate > 0):
+            raise ValueError("beta, smoothing and learning_rate must be positive")
+        if self.steps < 0:
+            raise ValueError("steps must not be negative")
+
 
 #: Sequence budget of the trainer: the prompt keeps at most 128 tokens and
 #: prompt plus reply at most 512.

@@ -251,3 +251,9 @@ def test_prepare_and_train_from_a_source(spark, scratch_dir):
                                     printer=lambda *_: None)
     assert {r.token_id: r.logprob for r in again.collect()} == first
     assert log2.count() == 4
+
+
+def test_settings_are_checked():
+    for bad in ({"smoothing": 0.0}, {"beta": 0.0}, {"learning_rate": -1.0}, {"steps": -1}):
+        with pytest.raises(ValueError):
+            dpo.DpoSettings(**bad)
