@@ -5,26 +5,41 @@ each piece is looked up in a ``(token_id, piece)`` table by exact,
 case-sensitive match; a piece not in the table maps to the ``<unk>`` id. No
 special tokens are added and nothing is padded.
 
-The lookup is a join, not a Python function: pieces are exploded with their
-positions, joined to the vocabulary, and gathered back per row. The
-vocabulary is broadcast only after its row count is checked against
-:data:`BROADCAST_VOCAB_ROWS`; a larger one is joined by shuffle. Truncation
-happens before the explode, so text beyond a limit is never joined.
+Two ways to look pieces up, chosen by the vocabulary's checked row count:
+
+* ``lookup`` (up to :data:`LOOKUP_VOCAB_ROWS` rows): the vocabulary is
+  collected once and broadcast as a dictionary, and an Arrow-batched pandas
+  function splits each batch of texts and looks the pieces up inside the
+  task. Rows stay where they are: no exchange at all.
+* ``join`` (larger vocabularies): pieces are exploded with their positions,
+  joined to the vocabulary (broadcast below :data:`BROADCAST_VOCAB_ROWS`,
+  shuffled beyond), and gathered back per row in one exchange. Truncation
+  happens before the explode, so text beyond a limit is never joined.
+
+Both give the same ids. Spark has no constant-time lookup expression (a map
+literal is searched linearly), so the in-task dictionary is what keeps a
+tokenization free of any shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from prefspark.functions.text import token_pieces
+from prefspark.functions.text import TOKEN_SEPARATOR, token_pieces
 
 UNK_PIECE = "<unk>"
 EOS_PIECE = "<|endoftext|>"
 #: Vocabularies up to this many rows are broadcast to every task.
 BROADCAST_VOCAB_ROWS = 2_000_000
+#: Vocabularies up to this many rows are looked up from an in-task dictionary
+#: (every Python worker holds one copy, some tens of megabytes at this size).
+LOOKUP_VOCAB_ROWS = 500_000
 
 #: Limits of the explicit-tokenizing trainer: prompt, chosen, rejected.
 DEFAULT_LIMITS = {"prompt": 128, "chosen": 384, "rejected": 384}
@@ -68,10 +83,52 @@ def _field_is(field_index: int):
     return test
 
 
+def _ids_function(table, unk: int, limit: int | None):
+    """An Arrow-batched function from texts to id lists, over a broadcast dictionary."""
+    separator = re.compile(TOKEN_SEPARATOR)
+
+    @pandas_udf("array<int>")
+    def ids(texts: pd.Series) -> pd.Series:
+        pieces_of = table.value
+
+        def one(text):
+            if text is None:
+                return None
+            pieces = [p for p in separator.split(text) if p]
+            if limit is not None:
+                pieces = pieces[:limit]
+            return [pieces_of.get(p, unk) for p in pieces]
+
+        return texts.map(one)
+
+    return ids
+
+
+def _encode_in_task(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
+                    carry: list[str], limits: dict[str, int], counts: bool,
+                    null_as_empty: bool, unk: int) -> DataFrame:
+    pairs = vocab.groupBy("piece").agg(F.min("token_id").alias("token_id")).toPandas()
+    table = df.sparkSession.sparkContext.broadcast(
+        dict(zip(pairs["piece"], pairs["token_id"].astype(int))))
+    out = [F.col(c) for c in carry]
+    for name, text in texts.items():
+        col = F.col(text) if isinstance(text, str) else text
+        ids = _ids_function(table, unk, limits.get(name))(col)
+        if null_as_empty:
+            ids = F.coalesce(ids, F.array().cast("array<int>"))
+        out.append(ids.alias(name))
+    if counts:
+        for name, text in texts.items():
+            col = F.col(text) if isinstance(text, str) else text
+            out.append(F.size(token_pieces(col)).cast("bigint").alias(f"{name}_tokens"))
+    return df.select(*out)
+
+
 def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
            carry: Sequence[str] = (), limits: Mapping[str, int] | None = None,
            counts: bool = False, null_as_empty: bool = False,
-           unk_piece: str = UNK_PIECE, key: Sequence[str] | str | None = None) -> DataFrame:
+           unk_piece: str = UNK_PIECE, key: Sequence[str] | str | None = None,
+           method: str = "auto") -> DataFrame:
     """Encode several text columns of each row to token-id arrays.
 
     ``texts`` maps an output name to a text column; the result has the
@@ -80,20 +137,31 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
     text gives a null array (an empty one with ``null_as_empty``) and an
     empty text an empty array. ``limits`` keeps the first n ids of a field.
 
-    One exchange gathers each row's ids back; partial aggregation runs in the
-    task that exploded the row, so each row crosses the network once.
-
-    ``key`` names columns that identify a row (unique, never null); rows are
-    gathered by them, and they are carried. Without a key a generated row
-    number is used, which is stable under task retries only when the input's
-    row order is (a file scan, or rows sorted within their partitions), so
-    pass a key for input that comes out of an aggregation or a join.
+    ``method`` is ``lookup`` (in-task dictionary, no exchange), ``join``, or
+    ``auto``: ``lookup`` when the vocabulary has at most
+    :data:`LOOKUP_VOCAB_ROWS` rows. With ``join``, one exchange gathers each
+    row's ids back; partial aggregation runs in the task that exploded the
+    row, so each row crosses the network once.
+
+    ``key`` names columns that identify a row (unique, never null); they are
+    carried, and the join gathers rows by them. Without a key the join uses a
+    generated row number, which is stable under task retries only when the
+    input's row order is (a file scan, or rows sorted within their
+    partitions), so pass a key for input that comes out of an aggregation or
+    a join.
     """
     unk, vocab_rows = _unk_and_rows(vocab, unk_piece)
     names = list(texts)
     limits = dict(limits or {})
     keys = [key] if isinstance(key, str) else list(key or [])
     carry = list(dict.fromkeys([*keys, *carry]))
+    if method not in ("auto", "lookup", "join"):
+        raise ValueError(f"method must be 'auto', 'lookup' or 'join', got {method!r}")
+    if method == "lookup" and vocab_rows > LOOKUP_VOCAB_ROWS:
+        raise ValueError(f"a vocabulary of {vocab_rows} rows is too large to look up in "
+                         f"each task (at most {LOOKUP_VOCAB_ROWS}); use method='join'")
+    if method == "lookup" or (method == "auto" and vocab_rows <= LOOKUP_VOCAB_ROWS):
+        return _encode_in_task(df, texts, vocab, carry, limits, counts, null_as_empty, unk)
     base = df.select(*carry, *[(F.col(c) if isinstance(c, str) else c).alias(f"__text{i}")
                                for i, c in enumerate(texts.values())])
     if keys:
@@ -161,7 +229,7 @@ def piece_lookups(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataF
 
 def tokenize_pairs(df: DataFrame, vocab: DataFrame, carry: Sequence[str] = (),
                    limits: Mapping[str, int] | None = DEFAULT_LIMITS,
-                   key: Sequence[str] | str | None = None) -> DataFrame:
+                   key: Sequence[str] | str | None = None, method: str = "auto") -> DataFrame:
     """Replace ``prompt``, ``chosen``, ``rejected`` by ``*_input_ids``.
 
     Keeps the first 128 / 384 / 384 ids by default; ``limits=None`` keeps all.
@@ -171,4 +239,4 @@ def tokenize_pairs(df: DataFrame, vocab: DataFrame, carry: Sequence[str] = (),
            "rejected_input_ids": "rejected"}
     caps = None if limits is None else {
         f"{field}_input_ids": n for field, n in limits.items()}
-    return encode(df, ids, vocab, carry=list(carry), limits=caps, key=key)
+    return encode(df, ids, vocab, carry=list(carry), limits=caps, key=key, method=method)

@@ -1,4 +1,8 @@
-"""Plan shape: row-level steps stay in one stage, filters reach the scan, no Python rows."""
+"""Plan shape: row-level steps stay in one stage, filters reach the scan, no Python rows.
+
+Tokenization may call Python, but only Arrow-batched (a batch of texts per
+call), never one row at a time.
+"""
 
 from __future__ import annotations
 
@@ -33,7 +37,7 @@ ALL = [pairs.stem_sample_templated, pairs.shuffle_positions, reports.topic_keywo
 
 @pytest.mark.parametrize("job", ALL, ids=[j.__name__ for j in ALL])
 def test_no_python_rows(spark, job):
-    assert "EvalPython" not in _plan(job(spark, data_dir("sf0.001")))
+    assert "BatchEvalPython" not in _plan(job(spark, data_dir("sf0.001")))
 
 
 def test_rating_filter_reaches_scan(spark):

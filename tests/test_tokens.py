@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from prefspark.operators.batching import epoch_schedule, pad_batches
 from prefspark.operators.tokens import encode, piece_lookups
 from tests.conftest import data_dir
@@ -29,11 +31,12 @@ TEXTS = ["The cat sat.", "the  cat\tsat.\r\nthe", "", "   ", None, "unknown word
          "x " * 50, "ünïcode the 猫 cat"]
 
 
-def test_encode_matches_python(spark):
+@pytest.mark.parametrize("method", ["lookup", "join"])
+def test_encode_matches_python(spark, method):
     rows = [(i, t, t) for i, t in enumerate(TEXTS)]
     df = spark.createDataFrame(rows, "id bigint, a string, b string")
     out = encode(df, {"a_ids": "a", "b_ids": "b"}, _vocab(spark), carry=["id"],
-                 limits={"b_ids": 3}, counts=True)
+                 limits={"b_ids": 3}, counts=True, method=method)
     got = {r.id: r for r in out.collect()}
     assert len(got) == len(TEXTS)
     for i, t in enumerate(TEXTS):
@@ -56,18 +59,41 @@ def test_encode_by_key_matches_row_numbers(spark):
     assert sorted(map(tuple, by_key.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_encode_null_as_empty(spark):
+@pytest.mark.parametrize("method", ["lookup", "join"])
+def test_encode_null_as_empty(spark, method):
     df = spark.createDataFrame([(1, None)], "id bigint, a string")
-    out = encode(df, {"ids": "a"}, _vocab(spark), carry=["id"], null_as_empty=True).first()
+    out = encode(df, {"ids": "a"}, _vocab(spark), carry=["id"], null_as_empty=True,
+                 method=method).first()
     assert out.ids == []
 
 
-def test_repeated_rows_stay_separate(spark):
+@pytest.mark.parametrize("method", ["lookup", "join"])
+def test_repeated_rows_stay_separate(spark, method):
     df = spark.createDataFrame([("the cat",), ("the cat",), ("x",)], "a string")
-    out = sorted(r.ids for r in encode(df, {"ids": "a"}, _vocab(spark)).collect())
+    out = sorted(r.ids for r in encode(df, {"ids": "a"}, _vocab(spark), method=method)
+                 .collect())
     assert out == [[2, 4], [2, 4], [6]]
 
 
+def test_lookup_and_join_agree_on_real_texts(spark):
+    tables = data_dir("odd")
+    df = spark.read.parquet(f"{tables}/code_pairs.parquet")
+    vocab = spark.read.parquet(f"{tables}/vocab.parquet")
+    texts = {"p": "input", "c": "accepted", "r": "rejected"}
+    got = {m: sorted(map(tuple, encode(df, texts, vocab, key="pair_id", limits={"c": 384},
+                                       counts=True, method=m).collect()))
+           for m in ("lookup", "join")}
+    assert got["lookup"] == got["join"]
+
+
+def test_lookup_moves_no_row(spark):
+    df = spark.createDataFrame([(1, "the cat")], "id bigint, a string")
+    plan = encode(df, {"ids": "a"}, _vocab(spark), carry=["id"], method="lookup") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
 def test_unknown_lookup(spark):
     df = spark.createDataFrame([("the dog <unk>",)], "a string")
     looked = piece_lookups(df, {"prompt": "a"}, _vocab(spark)).collect()
