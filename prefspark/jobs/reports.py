@@ -13,7 +13,8 @@ from prefspark.jobs.pairs import (
 from prefspark.operators import filters, pairs
 from prefspark.operators.ranking import top_two_tied
 from prefspark.operators.summary import dataset_summary as summarize_files
-from prefspark.operators.tokens import piece_lookups
+from prefspark.operators.tokens import (
+    LOOKUP_VOCAB_ROWS, UNK_PIECE, encode, piece_id, piece_lookups, vocab_rows)
 from prefspark.sources.jsonl import BLANK, INCOMPLETE, MALFORMED, NOT_OBJECT, OK, line_status
 
 
@@ -160,14 +161,29 @@ def truncation_report(spark: SparkSession, tables: str, prompt_limit: int = 128,
 
 
 def unknown_token_share(spark: SparkSession, tables: str) -> DataFrame:
-    """Per text field of the code pairs: pieces, unknown pieces and their share."""
+    """Per text field of the code pairs: pieces, unknown pieces and their share.
+
+    Each row's texts are encoded where they are and counted there (pieces,
+    and ids equal to the unknown id); only per-field sums cross the network.
+    """
     df = pairs.pairs_from_columns(table(spark, tables, "code_pairs"))
-    looked = piece_lookups(df, {"prompt": "prompt", "chosen": "chosen",
-                                "rejected": "rejected"}, table(spark, tables, "vocab"))
-    counts = looked.groupBy("field").agg(F.count(F.lit(1)).alias("tokens"),
-                                         _count_if(F.col("unknown")).alias("unknown"))
-    fields = spark.createDataFrame([("prompt",), ("chosen",), ("rejected",)], "field string")
-    full = fields.join(counts, "field", "left")
+    vocab = table(spark, tables, "vocab")
+    fields = ("prompt", "chosen", "rejected")
+    if vocab_rows(vocab) > LOOKUP_VOCAB_ROWS:
+        looked = piece_lookups(df, {f: f for f in fields}, vocab)
+        counts = looked.groupBy("field").agg(F.count(F.lit(1)).alias("tokens"),
+                                             _count_if(F.col("unknown")).alias("unknown"))
+    else:
+        unk = piece_id(vocab, UNK_PIECE)
+        ids = encode(df, {f: f for f in fields}, vocab, null_as_empty=True, method="lookup")
+        per_row = ids.select(F.explode(F.array(*[
+            F.struct(F.lit(f).alias("field"), F.size(f).alias("n"),
+                     F.size(F.filter(f, lambda t: t == F.lit(unk))).alias("u"))
+            for f in fields])).alias("c"))
+        counts = per_row.groupBy(F.col("c.field").alias("field")).agg(
+            F.sum("c.n").alias("tokens"), F.sum("c.u").alias("unknown"))
+    names = spark.createDataFrame([(f,) for f in fields], "field string")
+    full = names.join(counts, "field", "left")
     tokens = F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint")
     unknown = F.coalesce(F.col("unknown"), F.lit(0)).cast("bigint")
     return full.select("field", tokens.alias("tokens"), unknown.alias("unknown"),

@@ -62,6 +62,11 @@ def lookup_table(vocab: DataFrame, rows: int | None = None) -> DataFrame:
     return table
 
 
+def vocab_rows(vocab: DataFrame) -> int:
+    """The vocabulary's row count, which decides how pieces are looked up."""
+    return vocab.count()
+
+
 def _unk_and_rows(vocab: DataFrame, unk_piece: str) -> tuple[int, int]:
     """The unknown piece's id and the vocabulary's row count, in one small job."""
     row = vocab.agg(F.min(F.when(F.col("piece") == F.lit(unk_piece), F.col("token_id")))
