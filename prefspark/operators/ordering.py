@@ -190,15 +190,21 @@ def report(df: DataFrame, label: str, position: str | None = "position",
            printer=print) -> int:
     """Print the row count and (when a position column exists) the first row.
 
-    Runs two small actions: a count and a filter on ``position == 0``. Returns
-    the count.
+    One aggregation finds both: the count and the row with the smallest
+    position (0 for dense positions), each task passing on one partial count
+    and one candidate row. Returns the count.
     """
-    rows = df.count()
+    if not (position and position in df.columns):
+        rows = df.count()
+        printer(f"{label}: {rows} rows")
+        return rows
+    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    found = df.agg(F.count(F.lit(1)).alias("rows"),
+                   F.min_by(whole, F.col(position)).alias("first")).first()
+    rows = found["rows"]
     printer(f"{label}: {rows} rows")
-    if position and position in df.columns:
-        first = preview(df, position).take(1)
-        if first:
-            printer(f"{label}: first row {first[0].asDict()}")
+    if found["first"] is not None:
+        printer(f"{label}: first row {found['first'].asDict()}")
     return rows
 
 

@@ -356,3 +356,15 @@ def test_quarantine_holds_offending_rows_unchanged(spark):
         assert {r[key] for r in stored.select(key).collect()} == ids
         # Each stored row is an input row as it was.
         assert stored.exceptAll(original.select(*stored.columns)).count() == 0
+
+
+def test_report_prints_count_and_position_zero(spark):
+    from prefspark.operators.ordering import report
+    df = spark.range(0, 50).select(
+        ((F.col("id") * 7) % 50).alias("position"), F.col("id").alias("row_id")).repartition(4)
+    printed = []
+    assert report(df, "t", printer=printed.append) == 50
+    assert printed == ["t: 50 rows", "t: first row {'position': 0, 'row_id': 0}"]
+    empty = []
+    assert report(df.limit(0), "e", printer=empty.append) == 0
+    assert empty == ["e: 0 rows"]
