@@ -61,13 +61,16 @@ class DpoSettings:
     smoothing: float = 1.0
     adam_betas: tuple[float, float] = (0.9, 0.999)
     adam_eps: float = 1e-8
+    #: Decoupled weight decay, pulling the weights toward the reference's
+    #: (not toward zero, which would be the uniform model). 0 turns it off.
+    weight_decay: float = 0.0
 
     def __post_init__(self) -> None:
         # A zero smoothing would give unseen tokens a log-probability of -inf.
         if not (self.beta > 0 and self.smoothing > 0 and self.learning_rate > 0):
             raise ValueError("beta, smoothing and learning_rate must be positive")
-        if self.steps < 0:
-            raise ValueError("steps must not be negative")
+        if self.steps < 0 or self.weight_decay < 0:
+            raise ValueError("steps and weight_decay must not be negative")
 
 
 #: Sequence budget of the trainer: the prompt keeps at most 128 tokens and
@@ -266,7 +269,8 @@ def train_policy(pairs: DataFrame, size: int, settings: DpoSettings = DpoSetting
         t = step + 1
         update = ((state.m1 / (1 - b1 ** t))
                   / (np.sqrt(state.m2 / (1 - b2 ** t)) + settings.adam_eps))
-        state.theta = state.theta - settings.learning_rate * update
+        decay = settings.weight_decay * (state.theta - state.theta_ref)
+        state.theta = state.theta - settings.learning_rate * (update + decay)
         state.step = t
         if on_step is not None:
             on_step(state)

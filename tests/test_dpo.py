@@ -257,3 +257,12 @@ def test_settings_are_checked():
     for bad in ({"smoothing": 0.0}, {"beta": 0.0}, {"learning_rate": -1.0}, {"steps": -1}):
         with pytest.raises(ValueError):
             dpo.DpoSettings(**bad)
+
+
+def test_weight_decay_pulls_toward_the_reference(pairs):
+    free, ref, _ = dpo.train_policy(pairs, SIZE, dpo.DpoSettings(steps=8),
+                                    printer=lambda *_: None)
+    held, ref2, _ = dpo.train_policy(pairs, SIZE, dpo.DpoSettings(steps=8, weight_decay=5.0),
+                                     printer=lambda *_: None)
+    np.testing.assert_array_equal(ref, ref2)
+    assert np.linalg.norm(held - ref) < np.linalg.norm(free - ref)
