@@ -266,3 +266,25 @@ def test_weight_decay_pulls_toward_the_reference(pairs):
                                      printer=lambda *_: None)
     np.testing.assert_array_equal(ref, ref2)
     assert np.linalg.norm(held - ref) < np.linalg.norm(free - ref)
+
+
+def test_prepare_and_train_from_json_lines(spark, scratch_dir):
+    import json
+    import os
+    from prefspark.plans.train import prepare_and_train
+    # Made-up records: chosen replies say "the cat", rejected ones "x".
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "pairs.jsonl"), "w", encoding="utf-8") as f:
+        for i in range(12):
+            f.write(json.dumps({"prompt": f"q{i}", "chosen": "the cat", "rejected": "x x"}))
+            f.write("\n" if i % 5 else "\n\n")
+    vocab = spark.createDataFrame([(0, "<unk>"), (1, "<|endoftext|>"), (2, "the"), (3, "cat"),
+                                   (4, "x")], "token_id int, piece string")
+    policy, log = prepare_and_train(spark, vocab, path=folder, cap=10,
+                                    settings=dpo.DpoSettings(steps=5), printer=lambda *_: None)
+    steps = sorted(log.collect(), key=lambda r: r.step)
+    assert steps[0].pairs == 10
+    assert steps[-1].loss < steps[0].loss and steps[-1].accuracy == 1.0
+    reward = {r.token_id: r.reward for r in policy.collect()}
+    assert min(reward[2], reward[3]) > reward[4]
