@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prefspark.jobs.common import out_path, table
 from prefspark.jobs.pairs import RATED_KEEP_SQL, STEM_SAMPLE_TEMPLATED_SQL, stem_sample_templated
 from prefspark.operators import filters, pairs
-from prefspark.operators.upsert import merge_latest, read_current
+from prefspark.operators.upsert import drop_versions, merge_latest, read_current
 from prefspark.plans.jsonl import OUT_NAME, templated_lines
 from prefspark.functions.text import last_segment
 from prefspark.session import ensure_checkpoint_dir
@@ -65,11 +65,12 @@ def upsert_stem_pairs_table(spark: SparkSession, tables: str) -> DataFrame:
     folder per month of arrival, so each merge reads only its own month's
     folder (partition pruning) instead of scanning and filtering the whole
     table again. Deliveries are merged in arrival order; the last one is
-    merged a second time to show that a re-run changes nothing. Returns the
-    final table.
+    merged a second time to show that a re-run changes nothing. Of the table
+    versions this run writes, only the newest two are kept. Returns the final
+    table.
     """
     rated = table(spark, tables, "rated_pairs")
-    tag = _tag(tables)
+    tag = input_tag(tables)
     inbox = out_path(spark, "deliveries", "stem_pairs", tag)
     (filters.filter_rated_pairs(rated)
      .select(*UPSERT_COLUMNS, F.date_format("ingested_at", "yyyy-MM").alias("month"))
@@ -78,16 +79,23 @@ def upsert_stem_pairs_table(spark: SparkSession, tables: str) -> DataFrame:
     # One row per month of arrival: a few dozen values, whatever the data size.
     months = [r[0] for r in deliveries.select("month").distinct().orderBy("month").collect()]
     path = out_path(spark, "tables", "stem_pairs", tag)
+    written = []
     for m in months + months[-1:]:
         delivery = deliveries.where(F.col("month") == F.lit(m))
-        merge_latest(spark, path, delivery, "pair_id", "ingested_at", UPSERT_COLUMNS)
+        written.append(merge_latest(spark, path, delivery, "pair_id", "ingested_at",
+                                    UPSERT_COLUMNS))
+        # Each version is a full copy of the table: of those this run wrote,
+        # keep only the newest two (the current one and the one before, which
+        # a reader may still be reading).
+        drop_versions(spark, path, written[:-2])
+        written = written[-2:]
     current = read_current(spark, path)
     if current is None:
         return deliveries.select(*UPSERT_COLUMNS[:-1]).limit(0)
     return current.select(*UPSERT_COLUMNS[:-1])
 
 
-def _tag(tables: str) -> str:
+def input_tag(tables: str) -> str:
     """A short, stable name for an input folder, so each input gets its own table."""
     return hashlib.md5(tables.rstrip("/").encode()).hexdigest()[:12]
 

@@ -69,17 +69,32 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
     Returns the new version number.
     """
     cols = list(columns or batch.columns)
-    current = read_current(spark, table)
+    root = table.rstrip("/")
+    versions = committed_versions(spark, table)
     # Stored rows and the whole batch go through one aggregation: copies
     # inside the batch and the stored row of a key are folded together in a
     # single exchange.
-    rows = batch.select(*cols) if current is None else \
-        current.select(*cols).unionByName(batch.select(*cols))
+    rows = batch.select(*cols)
+    if versions:
+        rows = spark.read.parquet(f"{root}/version={versions[-1]}").select(*cols) \
+            .unionByName(rows)
     merged = latest_per_key(rows, key, order)
-    versions = committed_versions(spark, table)
     version = (versions[-1] + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
+    merged.write.mode("overwrite").parquet(f"{root}/version={version}")
     return version
 
 
-__all__ = ["committed_versions", "latest_per_key", "merge_latest", "read_current"]
+def drop_versions(spark: SparkSession, table: str, versions: Sequence[int]) -> None:
+    """Delete the given version folders of ``table``.
+
+    For versions the caller wrote itself and that a newer committed version
+    has replaced; readers of the current version are not affected.
+    """
+    fs, root = _fs(spark, table)
+    jvm = spark.sparkContext._jvm
+    for version in versions:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"version={version}"), True)
+
+
+__all__ = ["committed_versions", "drop_versions", "latest_per_key", "merge_latest",
+           "read_current"]

@@ -99,3 +99,25 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
     current = read_current(spark, path)
     assert current.count() == rated.select("pair_id").distinct().count()
     assert current.groupBy("pair_id").count().where("count > 1").count() == 0
+
+
+def test_upsert_job_keeps_two_of_its_own_versions(spark, scratch_dir):
+    from prefspark.jobs import files
+    from prefspark.jobs.common import out_path
+    from prefspark.operators.upsert import committed_versions
+    key = "spark.prefspark.outputDir"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, scratch_dir)
+        tables = data_dir("sf0.001")
+        first = sorted(map(tuple, files.upsert_stem_pairs_table(spark, tables).collect()))
+        path = out_path(spark, "tables", "stem_pairs", files.input_tag(tables))
+        after_one = committed_versions(spark, path)
+        assert len(after_one) == 2 and after_one[1] == after_one[0] + 1
+        again = sorted(map(tuple, files.upsert_stem_pairs_table(spark, tables).collect()))
+        after_two = committed_versions(spark, path)
+    finally:
+        spark.conf.set(key, before)
+    assert again == first
+    # The first run's versions are left alone; the second keeps its newest two.
+    assert after_two[:2] == after_one and len(after_two) == 4
