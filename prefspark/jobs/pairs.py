@@ -144,8 +144,9 @@ def preview_first(spark: SparkSession, tables: str) -> DataFrame:
 
 def shuffle_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Seeded, partitioning-independent position of every code pair."""
+    # Read straight from the file, so the row order is the same on every attempt.
     return seeded_shuffle(table(spark, tables, "code_pairs").select("pair_id"), "pair_id",
-                          SEED)
+                          SEED, stable_input=True)
 
 
 def rank_answers(spark: SparkSession, tables: str) -> DataFrame:

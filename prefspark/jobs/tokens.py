@@ -46,7 +46,8 @@ def fit_token_budget(spark: SparkSession, tables: str) -> DataFrame:
 
 def pad_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     """Tokenized pairs shuffled into padded micro-batches of 2 and steps of 4."""
-    out = pad_batches(table(spark, tables, "token_pairs"), _pad_id(spark, tables))
+    out = pad_batches(table(spark, tables, "token_pairs"), _pad_id(spark, tables),
+                      stable_input=True)
     return out.select("pair_id", "position", "batch", "step", "prompt_ids", "prompt_mask",
                       "chosen_ids", "chosen_mask", "rejected_ids", "rejected_mask")
 
@@ -54,8 +55,8 @@ def pad_batches_job(spark: SparkSession, tables: str) -> DataFrame:
 def epoch_batch_schedule(spark: SparkSession, tables: str, epochs: int = 3) -> DataFrame:
     """Three epochs of shuffled micro-batches and steps over the tokenized pairs."""
     df = table(spark, tables, "token_pairs").select("pair_id")
-    return epoch_schedule(df, epochs=epochs).select("epoch", "pair_id", "position", "batch",
-                                                     "step")
+    return epoch_schedule(df, epochs=epochs, stable_input=True).select(
+        "epoch", "pair_id", "position", "batch", "step")
 
 
 def batch_ready_pairs(spark: SparkSession, tables: str) -> DataFrame:

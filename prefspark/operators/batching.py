@@ -55,16 +55,19 @@ def pad_fields(df: DataFrame, pad_id: int, left: Sequence[tuple[str, str, str]]
 def pad_batches(df: DataFrame, pad_id: int, id_col: str = "pair_id", seed: int = 42,
                 batch_size: int = 2, accumulation: int = 4,
                 prompt: str = "prompt_input_ids", chosen: str = "chosen_input_ids",
-                rejected: str = "rejected_input_ids", materialize: bool = False) -> DataFrame:
+                rejected: str = "rejected_input_ids", materialize: bool = False,
+                stable_input: bool = False) -> DataFrame:
     """Shuffle, assign micro-batches and steps, pad and mask.
 
     Adds ``position``, ``batch``, ``step`` and ``prompt_ids``, ``chosen_ids``,
     ``rejected_ids`` with their ``_mask`` columns. The last batch and step may
     be partial. Pass ``materialize`` when ``df`` is expensive to compute (a
     tokenization, say): the shuffle reads its input three times, and a
-    checkpoint makes that one computation and three reads.
+    checkpoint makes that one computation and three reads. ``stable_input``
+    is as for :func:`~prefspark.operators.ordering.with_positions`.
     """
-    shuffled = assign_batches(seeded_shuffle(df, id_col, seed, materialize=materialize),
+    shuffled = assign_batches(seeded_shuffle(df, id_col, seed, materialize=materialize,
+                                             stable_input=stable_input),
                               batch_size, accumulation)
     return pad_fields(shuffled, pad_id,
                       left=[(prompt, "prompt_ids", "prompt_mask")],
@@ -73,7 +76,8 @@ def pad_batches(df: DataFrame, pad_id: int, id_col: str = "pair_id", seed: int =
 
 
 def epoch_schedule(df: DataFrame, epochs: int = 3, id_col: str = "pair_id", seed: int = 42,
-                   batch_size: int = 2, accumulation: int = 4) -> DataFrame:
+                   batch_size: int = 2, accumulation: int = 4,
+                   stable_input: bool = False) -> DataFrame:
     """Lay out ``epochs`` passes of shuffled micro-batches and steps.
 
     Epoch 0 is the seeded shuffle; epoch ``e > 0`` orders by the hash of
@@ -89,7 +93,8 @@ def epoch_schedule(df: DataFrame, epochs: int = 3, id_col: str = "pair_id", seed
     keyed = per_epoch.withColumn(
         key, F.when(F.col("epoch") == 0, shuffle_key(seed, id_col))
         .otherwise(shuffle_key(seed, F.col("epoch"), id_col)))
-    ranked = with_positions(keyed, ["epoch", key, id_col], position="__global").drop(key)
+    ranked = with_positions(keyed, ["epoch", key, id_col], position="__global",
+                            stable_input=stable_input).drop(key)
     positioned = ranked.withColumn(
         "position", (F.col("__global") - F.col("epoch").cast("bigint") * F.lit(n)).cast("bigint")
     ).drop("__global")

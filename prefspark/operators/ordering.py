@@ -59,7 +59,8 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
                    position: str = "position",
                    num_partitions: int | None = None,
                    materialize: bool = False,
-                   unique_keys: bool = False) -> DataFrame:
+                   unique_keys: bool = False,
+                   stable_input: bool = False) -> DataFrame:
     """Add ``position``: the 0-based rank of each row under ``order_by`` (ascending).
 
     Positions are dense and unique. Rows whose keys tie are placed next to
@@ -72,11 +73,13 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
     be shared storage, as ``spark.checkpoint.dir`` names it.
 
     The tiebreaker is a row number, so a retried task must see its rows in
-    the same order. Stored (materialized) input does; otherwise each input
-    partition is first sorted by the keys and a hash of the whole row (as
-    Spark does before a round-robin repartition), so rows that still tie are
-    identical and interchangeable. With ``unique_keys`` (the caller knows no
-    two rows share their keys) no tiebreaker is needed at all.
+    the same order. Stored (materialized) input does, and so does input read
+    straight from files with row-wise steps only (say so with
+    ``stable_input``); otherwise each input partition is first sorted by the
+    keys and a hash of the whole row (as Spark does before a round-robin
+    repartition), so rows that still tie are identical and interchangeable.
+    With ``unique_keys`` (the caller knows no two rows share their keys) no
+    tiebreaker is needed at all.
     """
     spark = df.sparkSession
     if materialize:
@@ -88,7 +91,7 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
     if unique_keys:
         ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     else:
-        if not materialize:
+        if not (materialize or stable_input):
             df = df.sortWithinPartitions(*keys, _row_hash(df))
         ranged = (df.withColumn(tie, F.monotonically_increasing_id())
                   .repartitionByRange(parts, *keys, F.col(tie))
@@ -114,18 +117,19 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
 def seeded_shuffle(df: DataFrame, id_col: str | Sequence[str], seed: int = 42,
                    position: str = "position",
                    key_parts: Sequence[Column | str] | None = None,
-                   materialize: bool = False) -> DataFrame:
+                   materialize: bool = False, stable_input: bool = False) -> DataFrame:
     """Add a reproducible shuffled ``position``, independent of partitioning.
 
     Rows are ordered by the hex MD5 of ``"<seed>:shuffle:<key parts>"``, then
     by the id columns. ``key_parts`` defaults to the id columns.
+    ``materialize`` and ``stable_input`` are as for :func:`with_positions`.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
     parts = list(key_parts) if key_parts is not None else ids
     key = "__shuffle_key"
     keyed = df.withColumn(key, shuffle_key(seed, *parts))
     return with_positions(keyed, [key, *ids], position=position,
-                          materialize=materialize).drop(key)
+                          materialize=materialize, stable_input=stable_input).drop(key)
 
 
 def check_cap(cap: int | None) -> int | None:
