@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are tuned for. AQE re-plans joins and aggregations at run
 #: time and splits skewed join partitions; the session time zone is pinned so
 #: timestamps read the same everywhere; checkpoint files are deleted once no
-#: DataFrame refers to them, so stored intermediates do not pile up.
+#: DataFrame refers to them, so stored intermediates do not pile up. Arrow
+#: batches for the tokenizer's lookup are kept to 2,000 rows: texts run to tens
+#: of thousands of words, and a batch is held whole in a Python worker.
 RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
