@@ -140,6 +140,7 @@ def _token_sums(df: DataFrame, entries: Column, size: int) -> np.ndarray:
 
 
 def _entry(token: Column, value: Column) -> Column:
+    """One ``(id, v)`` term for :func:`_token_sums`."""
     return F.struct(token.cast("int").alias("id"), value.cast("double").alias("v"))
 
 
@@ -169,6 +170,7 @@ def _weights_literal(values: np.ndarray) -> Column:
 
 
 def _sequence_sum(ids: str, weights: Column) -> Column:
+    """The sum of ``weights`` at each id of the row's id array (ids count from 0)."""
     return F.aggregate(F.col(ids), F.lit(0.0), lambda acc, t: acc + F.element_at(weights, t + 1))
 
 
