@@ -150,3 +150,16 @@ def test_token_jobs_respect_limits(spark):
         assert p <= 128
         assert len(r.chosen_input_ids or []) + p <= 512
         assert len(r.rejected_input_ids or []) + p <= 512
+
+
+def test_lookup_refuses_a_vocabulary_over_its_bound(spark, monkeypatch):
+    import prefspark.operators.tokens as tokens
+    monkeypatch.setattr(tokens, "LOOKUP_VOCAB_ROWS", 3)
+    df = spark.createDataFrame([(1, "the cat")], "id bigint, a string")
+    with pytest.raises(ValueError, match="too large"):
+        encode(df, {"ids": "a"}, _vocab(spark), carry=["id"], method="lookup")
+    # Left to choose, it joins instead, with the same ids.
+    auto = encode(df, {"ids": "a"}, _vocab(spark), carry=["id"])
+    plan = auto._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
+    assert auto.first().ids == [2, 4]
