@@ -96,7 +96,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc
         lengths = some.select(F.explode("anchors").alias("anchor"), "n").distinct()
         windows = places.join(F.broadcast(lengths), "anchor").select(
             "id", "start", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))
-        probes = windows.withColumn("print", _simhash(F.col("window"))).select(
+        # Never null, or a null test would move below and copy each text for each of its words.
+        probes = windows.withColumn("print", F.coalesce(_simhash(F.col("window")), F.lit(0).cast(
+            "long"))).select(
             "*", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks])).alias(
                 "block", "bits"))
         index = some.select("item", F.col("n").alias("item_n"), "item_print", "item_shingles", F.posexplode(F.array(
