@@ -10,7 +10,7 @@ from prefspark.functions.topic import DEFAULT_KEYWORDS, topic_match
 from prefspark.jobs.common import out_path, table
 from prefspark.operators import filters, pairs, ranking
 from prefspark.operators.ordering import (
-    materialized, preview, report, seeded_shuffle, shuffled_sample)
+    preview, report, seeded_shuffle, shuffled_sample)
 from prefspark.plans.mixed import mixed_pairs
 from prefspark.plans.prepare import prepare_pairs
 from prefspark.plans.recipes import RECIPES, prepared_pairs
@@ -20,8 +20,7 @@ SEED = 42
 
 def _prepared(spark: SparkSession, tables: str, shape: str, printer=print) -> DataFrame:
     recipe = RECIPES[shape]
-    out = materialized(prepared_pairs(table(spark, tables, recipe.table), recipe, strict=True,
-                                      seed=SEED))
+    out = prepared_pairs(table(spark, tables, recipe.table), recipe, strict=True, seed=SEED)
     report(out, f"{shape} pairs", printer=printer)
     return out
 
@@ -99,7 +98,7 @@ def mixed_source_pairs(spark: SparkSession, tables: str) -> DataFrame:
     Prints the row count per source.
     """
     sources = {shape: table(spark, tables, r.table) for shape, r in RECIPES.items()}
-    out = materialized(mixed_pairs(sources, seed=SEED))
+    out = mixed_pairs(sources, seed=SEED)
     for row in out.groupBy("source").count().orderBy("source").collect():
         print(f"mixed pairs: {row['source']}: {row['count']} rows")
     return out

@@ -15,7 +15,8 @@ from prefspark.operators.ranking import top_two_tied
 from prefspark.operators.summary import dataset_summary as summarize_files
 from prefspark.operators.tokens import (
     LOOKUP_VOCAB_ROWS, UNK_PIECE, encode, piece_id, piece_lookups, vocab_rows)
-from prefspark.sources.jsonl import BLANK, INCOMPLETE, MALFORMED, NOT_OBJECT, OK, line_status
+from prefspark.sources.jsonl import (
+    BLANK, INCOMPLETE, MALFORMED, NOT_OBJECT, OK, allow_repeated_keys, line_status)
 
 
 def _count_if(cond) -> F.Column:
@@ -197,7 +198,7 @@ def dataset_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def jsonl_line_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Per exported file: lines that are blank, malformed, not objects, incomplete or ok."""
-    df = table(spark, tables, "raw_lines")
+    df = allow_repeated_keys(table(spark, tables, "raw_lines"))
     status = line_status("line", required=("prompt", "chosen", "rejected"), strings=True,
                          missing=INCOMPLETE)
     classified = df.select("file", status.alias("status"))

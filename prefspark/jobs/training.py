@@ -81,7 +81,8 @@ def dpo_pair_rewards(spark: SparkSession, tables: str,
 
 
 def run_folder(spark: SparkSession, tables: str, settings: dpo.DpoSettings) -> str:
-    """Output folder of a training run: one per input and settings, so a rerun
-    resumes only its own run."""
-    tag = hashlib.md5(f"{tables.rstrip('/')}|{settings!r}".encode()).hexdigest()[:12]
+    """Output folder of a training run: one per content of the input and settings,
+    so a rerun resumes only its own run, and changed pairs train anew."""
+    content = [dpo.fingerprint(table(spark, tables, name)) for name in ("rated_pairs", "vocab")]
+    tag = hashlib.md5(f"{content}|{settings!r}".encode()).hexdigest()[:12]
     return out_path(spark, "models", "dpo_policy", tag)

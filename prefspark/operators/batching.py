@@ -55,18 +55,14 @@ def pad_fields(df: DataFrame, pad_id: int, left: Sequence[tuple[str, str, str]]
 def pad_batches(df: DataFrame, pad_id: int, id_col: str = "pair_id", seed: int = 42,
                 batch_size: int = 2, accumulation: int = 4,
                 prompt: str = "prompt_input_ids", chosen: str = "chosen_input_ids",
-                rejected: str = "rejected_input_ids", materialize: bool = False,
-                stable_input: bool = False) -> DataFrame:
+                rejected: str = "rejected_input_ids", stable_input: bool = False) -> DataFrame:
     """Shuffle, assign micro-batches and steps, pad and mask.
 
     Adds ``position``, ``batch``, ``step`` and ``prompt_ids``, ``chosen_ids``,
     ``rejected_ids`` with their ``_mask`` columns. The last batch and step may
-    be partial. Pass ``materialize`` when ``df`` is expensive to compute (a
-    tokenization, say): the shuffle reads its input three times, and a
-    checkpoint makes that one computation and three reads. ``stable_input``
-    is as for :func:`~prefspark.operators.ordering.with_positions`.
+    be partial. ``stable_input`` is as for :func:`~prefspark.operators.ordering.with_positions`.
     """
-    shuffled = assign_batches(seeded_shuffle(df, id_col, seed, materialize=materialize,
+    shuffled = assign_batches(seeded_shuffle(df, id_col, seed,
                                              stable_input=stable_input),
                               batch_size, accumulation)
     return pad_fields(shuffled, pad_id,

@@ -332,6 +332,11 @@ def latest_state(spark: SparkSession, folder: str, size: int | None = None
     return TrainingState(steps[-1], vec["theta_ref"], vec["theta"], vec["m1"], vec["m2"], log)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A table's row count and sum of row hashes, whatever the order of its rows."""
+    return "{}-{}".format(*df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 def fit(spark: SparkSession, train: DataFrame, size: int, folder: str | None = None,
         settings: DpoSettings = DpoSettings(), save_every: int = 5,
         printer=print) -> tuple[np.ndarray, np.ndarray, list[dict]]:
@@ -339,7 +344,8 @@ def fit(spark: SparkSession, train: DataFrame, size: int, folder: str | None = N
 
     The state is saved every ``save_every`` steps and after the last one; a
     run given the folder of an earlier run with the same input and settings
-    continues from its last saved step.
+    continues from its last saved step. Put :func:`fingerprint` of the input in
+    the folder's name, so that other data trains anew.
     """
     if folder is None:
         return train_policy(train, size, settings, printer=printer)

@@ -5,7 +5,9 @@ range-partitioned on the sort key (Spark samples the key to pick balanced
 boundaries), sorted inside each partition, and numbered there; a table of one
 row count per partition (as many rows as partitions, so its size is bounded
 by configuration, not by the data) is turned into running offsets and
-broadcast back. A row's position is its partition's offset plus its index in
+broadcast back. Spark samples new boundaries whenever it plans such an
+exchange, so the partitioned rows are stored once, and both the counts and the
+result are read from there. A row's position is its partition's offset plus its index in
 the partition, which equals its rank in the global order whatever the
 partition boundaries turn out to be.
 
@@ -27,10 +29,8 @@ from pyspark.sql import types as T
 from prefspark.functions.hashing import shuffle_key
 from prefspark.session import ensure_checkpoint_dir
 
-#: A top-k plan keeps each input partition's best ``cap`` rows and merges
-#: them in one task, so it is used only while ``cap * input partitions`` stays
-#: at or below this many rows; otherwise the cap filters the full positions.
-TOP_K_ROWS = 2_000_000
+#: Leading hex digits of the shuffle key by which rows are counted for a cap.
+_PREFIX = 4
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -58,7 +58,6 @@ def _row_hash(df: DataFrame) -> Column:
 def with_positions(df: DataFrame, order_by: Sequence[Column | str],
                    position: str = "position",
                    num_partitions: int | None = None,
-                   materialize: bool = False,
                    unique_keys: bool = False,
                    stable_input: bool = False) -> DataFrame:
     """Add ``position``: the 0-based rank of each row under ``order_by`` (ascending).
@@ -66,37 +65,30 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
     Positions are dense and unique. Rows whose keys tie are placed next to
     each other in an arbitrary order.
 
-    The input is read three times (to sample range boundaries, to partition
-    the rows, to count each partition). With ``materialize`` it is first
-    written once with a reliable ``checkpoint()``, so an expensive input (a
-    keyword filter, an adapter) is computed once; the checkpoint folder must
-    be shared storage, as ``spark.checkpoint.dir`` names it.
+    The partitioned rows are written to the session's checkpoint folder, which
+    must be shared storage, as ``spark.checkpoint.dir`` names it.
 
     The tiebreaker is a row number, so a retried task must see its rows in
-    the same order. Stored (materialized) input does, and so does input read
-    straight from files with row-wise steps only (say so with
-    ``stable_input``); otherwise each input partition is first sorted by the
+    the same order. Input read from files or storage with row-wise steps only
+    does (say so with ``stable_input``); otherwise each input partition is first sorted by the
     keys and a hash of the whole row (as Spark does before a round-robin
     repartition), so rows that still tie are identical and interchangeable.
     With ``unique_keys`` (the caller knows no two rows share their keys) no
     tiebreaker is needed at all.
     """
     spark = df.sparkSession
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order_by)
     tie, part, idx, offset, count = "__tie", "__part", "__idx", "__offset", "__rows"
     if unique_keys:
         ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     else:
-        if not (materialize or stable_input):
+        if not stable_input:
             df = df.sortWithinPartitions(*keys, _row_hash(df))
         ranged = (df.withColumn(tie, F.monotonically_increasing_id())
                   .repartitionByRange(parts, *keys, F.col(tie))
                   .sortWithinPartitions(*keys, F.col(tie)))
-    ordered = (
+    ordered = materialized(
         ranged
         .withColumn(part, F.spark_partition_id())
         .withColumn(idx, F.monotonically_increasing_id()
@@ -117,19 +109,19 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str],
 def seeded_shuffle(df: DataFrame, id_col: str | Sequence[str], seed: int = 42,
                    position: str = "position",
                    key_parts: Sequence[Column | str] | None = None,
-                   materialize: bool = False, stable_input: bool = False) -> DataFrame:
+                   stable_input: bool = False) -> DataFrame:
     """Add a reproducible shuffled ``position``, independent of partitioning.
 
     Rows are ordered by the hex MD5 of ``"<seed>:shuffle:<key parts>"``, then
     by the id columns. ``key_parts`` defaults to the id columns.
-    ``materialize`` and ``stable_input`` are as for :func:`with_positions`.
+    ``stable_input`` is as for :func:`with_positions`.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
     parts = list(key_parts) if key_parts is not None else ids
     key = "__shuffle_key"
     keyed = df.withColumn(key, shuffle_key(seed, *parts))
     return with_positions(keyed, [key, *ids], position=position,
-                          materialize=materialize, stable_input=stable_input).drop(key)
+                          stable_input=stable_input).drop(key)
 
 
 def check_cap(cap: int | None) -> int | None:
@@ -156,23 +148,23 @@ def shuffled_sample(df: DataFrame, id_col: str | Sequence[str], cap: int | None,
     """The first ``cap`` rows of :func:`seeded_shuffle`, with their positions.
 
     An exact-size sample without replacement; a smaller cap is always a prefix
-    of a larger one. Small caps are planned as a top-k (each task keeps only
-    its best ``cap`` rows, so only ``cap`` rows per task move), larger ones as
-    a filter on the full position.
+    of a larger one. Rows are first counted by the leading digits of their
+    shuffle keys; only those whose digits the cap can reach are numbered.
     """
     limit = check_cap(cap)
     if limit is None:
         return seeded_shuffle(df, id_col, seed, position)
-    if limit * df.rdd.getNumPartitions() > TOP_K_ROWS:
-        return cap_positions(seeded_shuffle(df, id_col, seed, position), limit, position)
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
-    key = "__shuffle_key"
-    top = (df.withColumn(key, shuffle_key(seed, *ids))
-           .orderBy(key, *ids).limit(limit))
-    # At most `limit` rows remain, so numbering them in one window is bounded.
-    w = Window.orderBy(key, *ids)
-    return (top.withColumn(position, (F.row_number().over(w) - 1).cast("bigint"))
-            .drop(key))
+    prefix = F.substring(shuffle_key(seed, *ids), 1, _PREFIX)
+    # At most 16 ** _PREFIX rows, whatever the table's size.
+    counts = df.groupBy(prefix.alias("prefix")).count().orderBy("prefix").collect()
+    covered, last = 0, ""
+    for row in counts:
+        covered, last = covered + row["count"], row["prefix"]
+        if covered >= limit:
+            break
+    return cap_positions(seeded_shuffle(df.where(prefix <= last), id_col, seed, position), limit,
+                         position)
 
 
 def preview(df: DataFrame, position: str = "position") -> DataFrame:

@@ -12,8 +12,7 @@ Two ways to look pieces up, chosen by the vocabulary's checked row count:
   function splits each batch of texts and looks the pieces up inside the
   task. Rows stay where they are: no exchange at all.
 * ``join`` (larger vocabularies): pieces are exploded with their positions,
-  joined to the vocabulary (broadcast below :data:`BROADCAST_VOCAB_ROWS`,
-  shuffled beyond), and gathered back per row in one exchange. Truncation
+  joined to the vocabulary (the planner picks the join by its size), and gathered back per row in one exchange. Truncation
   happens before the explode, so text beyond a limit is never joined.
 
 Both give the same ids. Spark has no constant-time lookup expression (a map
@@ -35,8 +34,6 @@ from prefspark.functions.text import TOKEN_SEPARATOR, token_pieces
 
 UNK_PIECE = "<unk>"
 EOS_PIECE = "<|endoftext|>"
-#: Vocabularies up to this many rows are broadcast to every task.
-BROADCAST_VOCAB_ROWS = 2_000_000
 #: Vocabularies up to this many rows are looked up from an in-task dictionary
 #: (every Python worker holds one copy, some tens of megabytes at this size).
 LOOKUP_VOCAB_ROWS = 500_000
@@ -51,15 +48,9 @@ def piece_id(vocab: DataFrame, piece: str) -> int | None:
     return None if row is None else row[0]
 
 
-def lookup_table(vocab: DataFrame, rows: int | None = None) -> DataFrame:
-    """``(piece, token_id)`` with one id per piece, broadcast when its size allows.
-
-    ``rows`` is the vocabulary's row count when the caller already has it.
-    """
-    table = vocab.groupBy("piece").agg(F.min("token_id").alias("token_id"))
-    if (vocab.count() if rows is None else rows) <= BROADCAST_VOCAB_ROWS:
-        return F.broadcast(table)
-    return table
+def lookup_table(vocab: DataFrame) -> DataFrame:
+    """``(piece, token_id)`` with one id per piece; the planner picks the join by its size."""
+    return vocab.groupBy("piece").agg(F.min("token_id").alias("token_id"))
 
 
 def vocab_rows(vocab: DataFrame) -> int:
@@ -170,10 +161,10 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
     base = df.select(*carry, *[(F.col(c) if isinstance(c, str) else c).alias(f"__text{i}")
                                for i, c in enumerate(texts.values())])
     if keys:
-        rows = keys
-    else:
-        rows = ["__row"]
-        base = base.withColumn("__row", F.monotonically_increasing_id())
+        # Rows that repeat a key stay apart; sorted first, a retried task numbers them alike.
+        base = base.sortWithinPartitions(*keys, F.xxhash64(*[f"__text{i}" for i in range(len(names))]))
+    base = base.withColumn("__row", F.monotonically_increasing_id())
+    rows = [*keys, "__row"]
     entries = []
     extra = []
     for i, name in enumerate(names):
@@ -194,7 +185,7 @@ def encode(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataFrame,
         ([f"__count{i}" for i in range(len(names))] if counts else [])
     exploded = prepared.select(*rows, *keep, *side,
                                F.explode_outer("__entries").alias("__e"))
-    table = lookup_table(vocab, vocab_rows)
+    table = lookup_table(vocab)
     joined = exploded.join(table, exploded["__e.piece"] == table["piece"], "left")
     entry = F.struct(F.col("__e.f").alias("f"), F.col("__e.pos").alias("pos"),
                      F.coalesce(F.col("token_id"), F.lit(unk)).cast("int").alias("id"))
@@ -226,7 +217,7 @@ def piece_lookups(df: DataFrame, texts: Mapping[str, Column | str], vocab: DataF
                          F.explode(token_pieces(F.col(col) if isinstance(col, str) else col))
                          .alias("piece"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    table = lookup_table(vocab, vocab_rows)
+    table = lookup_table(vocab)
     joined = stacked.join(table, "piece", "left")
     token = F.coalesce(F.col("token_id"), F.lit(unk))
     return joined.select("field", (token == F.lit(unk)).alias("unknown"))

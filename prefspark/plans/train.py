@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from prefspark.operators.dpo import (
-    DpoSettings, fit, log_table, policy_table, training_ids, vocabulary_size)
+    DpoSettings, fingerprint, fit, log_table, policy_table, training_ids, vocabulary_size)
 from prefspark.operators.ordering import materialized
 from prefspark.plans.prepare import prepare_pairs
 
@@ -24,8 +24,8 @@ def prepare_and_train(spark: SparkSession, vocab: DataFrame, source: str | None
     ``(policy, log)``: one row per token id with reference and trained
     log-probabilities and reward, and one row per step. With ``output`` (a
     folder every executor can reach) the pairs, the training state, the
-    policy and the log are written under it, and a rerun with the same
-    arguments resumes from the last saved step.
+    policy and the log are written under it, and a rerun on the same pairs
+    and settings resumes from the last saved step.
     """
     pairs = prepare_pairs(spark, source=source, path=path, cap=cap, tables=tables,
                           output=f"{output.rstrip('/')}/pairs" if output else None,
@@ -35,7 +35,7 @@ def prepare_and_train(spark: SparkSession, vocab: DataFrame, source: str | None
     train = materialized(training_ids(pairs, vocab, "position"))
     folder = None
     if output:
-        run = hashlib.md5(repr((source, path, cap, seed, settings)).encode()).hexdigest()[:12]
+        run = hashlib.md5(repr((fingerprint(train), size, settings)).encode()).hexdigest()[:12]
         folder = f"{output.rstrip('/')}/state/run={run}"
     theta, theta_ref, log = fit(spark, train, size, folder, settings, save_every, printer)
     policy = policy_table(spark, theta, theta_ref, settings.beta)

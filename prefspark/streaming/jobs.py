@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prefspark.jobs.common import out_path
 from prefspark.operators import filters, pairs
@@ -16,12 +17,32 @@ from prefspark.sources.jsonl import OK
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` (``<folder>/<name>*.parquet``) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Read table ``name`` as a stream.
+
+    The table is a folder ``<name>.parquet`` of part files, or files
+    ``<name>*.parquet`` in ``folder``.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    files, found = _file_system(spark, path)
+    if files.getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written so far; a stream without output gives no rows."""
+    files, found = _file_system(spark, path)
+    if not files.exists(found):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -53,11 +74,11 @@ def streaming_rated_filter(spark: SparkSession, tables: str, dest: str | None =
                            max_files: int | None = None) -> DataFrame:
     """Append filtered rated triples to a Parquet sink as files arrive; read it back."""
     base = dest or stream_dir(spark, "rated_filter", tables)
-    q = (rated_filter_stream(stream_table(spark, tables, "rated_pairs", max_files))
-         .writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
+    kept = rated_filter_stream(stream_table(spark, tables, "rated_pairs", max_files))
+    q = (kept.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
          .option("path", f"{base}/pairs").trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(f"{base}/pairs")
+    return read_sink(spark, f"{base}/pairs", kept.schema)
 
 
 def streaming_chat_pairs(spark: SparkSession, tables: str, dest: str | None = None,
@@ -74,7 +95,7 @@ def streaming_chat_pairs(spark: SparkSession, tables: str, dest: str | None = No
     ]
     for q in queries:
         run_to_end(q)
-    return spark.read.parquet(f"{base}/pairs")
+    return read_sink(spark, f"{base}/pairs", good.schema)
 
 
 def streaming_template_lines(spark: SparkSession, tables: str, dest: str | None = None,
@@ -102,7 +123,8 @@ def streaming_template_lines(spark: SparkSession, tables: str, dest: str | None
          .foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(f"{base}/results").drop("batch")
+    return read_sink(spark, f"{base}/results", StructType.fromDDL(
+        "file string, line_no bigint, status string, prompt string"))
 
 
 def streaming_policy_metrics(spark: SparkSession, tables: str, dest: str | None = None,
@@ -123,4 +145,4 @@ def streaming_policy_metrics(spark: SparkSession, tables: str, dest: str | None
     q = (summary.writeStream.outputMode("complete").foreachBatch(write_batch)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(f"{base}/metrics")
+    return read_sink(spark, f"{base}/metrics", summary.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from prefspark.functions.text import dataset_name, is_blank, token_count
 from prefspark.functions.topic import (
     DEFAULT_KEYWORDS, MATH_KEYWORDS, PROGRAMMING_KEYWORDS, SCIENCE_KEYWORDS, topic_match)
-from prefspark.operators import filters, pairs
+from prefspark.operators import filters, ordering, pairs
 from prefspark.operators.budget import fit_token_budget
 from prefspark.operators.metrics import preference_rewards, preference_summary
 from prefspark.operators.ordering import (
@@ -368,3 +368,19 @@ def test_report_prints_count_and_position_zero(spark):
     empty = []
     assert report(df.limit(0), "e", printer=empty.append) == 0
     assert empty == ["e: 0 rows"]
+
+
+@pytest.mark.parametrize("partitions", ["4", "16", "64"])
+def test_positions_stay_dense_beyond_the_range_sample(spark, partitions):
+    """Enough rows that range boundaries are sampled, a third of them copies of one row."""
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("id"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found = ordering.seeded_shuffle(rows, "id").agg(
+            F.count_distinct("position"), F.min("position"), F.max("position")).first()
+        assert tuple(found) == (200_000, 0, 199_999)
+        assert ordering.shuffled_sample(rows, "id", 150_000).count() == 150_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

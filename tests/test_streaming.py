@@ -121,3 +121,14 @@ def test_upsert_job_keeps_two_of_its_own_versions(spark, scratch_dir):
     assert again == first
     # The first run's versions are left alone; the second keeps its newest two.
     assert after_two[:2] == after_one and len(after_two) == 4
+
+
+def test_streams_read_tables_of_part_files(spark, scratch_dir):
+    """A table stored as a folder streams like a single file; no output gives no rows."""
+    rows = spark.read.parquet(data_dir("sf0.001") + "/rated_pairs.parquet")
+    rows.repartition(5).write.parquet(f"{scratch_dir}/in/rated_pairs.parquet")
+    streamed = streams.streaming_rated_filter(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    again = streams.streaming_rated_filter(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert streamed.count() == again.count() == streams.rated_filter_stream(rows).count() > 0
+    rows.limit(0).write.parquet(f"{scratch_dir}/none/rated_pairs.parquet")
+    assert streams.streaming_rated_filter(spark, f"{scratch_dir}/none", f"{scratch_dir}/no_out").count() == 0
