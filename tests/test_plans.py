@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from prefspark.operators.ordering import seeded_shuffle, shuffled_sample
 from prefspark.jobs import metrics, pairs, reports, tokens
 from tests.conftest import data_dir
 
@@ -50,9 +51,13 @@ def test_topic_flag_reads_two_columns(spark):
     assert "ReadSchema: struct<pair_id:bigint,prompt:string>" in plan
 
 
-def test_small_cap_is_a_top_k(spark):
-    plan = _plan(pairs.stem_sample_templated(spark, data_dir("sf0.001")))
-    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+def test_caps_are_prefixes_of_the_full_shuffle(spark):
+    """Every cap takes one path: rows are counted by hash prefix, then few are numbered."""
+    rows = spark.range(3000)
+    whole = [r["id"] for r in seeded_shuffle(rows, "id").orderBy("position").collect()]
+    for cap in (1, 50, 2500, 4000):
+        found = shuffled_sample(rows, "id", cap).orderBy("position").collect()
+        assert [(r["position"], r["id"]) for r in found] == list(enumerate(whole[:cap]))
 
 
 def test_aggregates_combine_before_exchange(spark):
