@@ -10,8 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words a Python worker remembers before it starts anew.
-REMEMBERED = 700_000
+#: Words a Python worker remembers before it starts anew, and words encoded in one call.
+REMEMBERED, CALL = 700_000, 5_000
 
 #: Unicode white space, which no word of these vocabularies has inside.
 _SPACE = (r"\t-\r \x85\xa0"
@@ -46,6 +46,21 @@ class WordEncoder(dict):
         self[word] = ids = self._ids(self._lead + word)
         return ids
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode the words not met before, many in one call of the library."""
+        new = [w for w in set(words) if w not in self]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+        for i in range(0, len(new), CALL):
+            some = new[i:i + CALL]
+            found = self._tokenizer.encode([self._lead + w for w in some] if self._lead else some,
+                                           is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64),
+                                              minlength=len(some)))).tolist()
+            self.update(zip(some, [ids[s:e] for s, e in zip([0, *ends], ends, strict=False)],
+                            strict=True))
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null and empty texts have none."""
         if not text:
@@ -56,6 +71,7 @@ class WordEncoder(dict):
             return b"".join([self[p[1:]] if p[0] == " " else self._ids(p)
                              for p in _PIECES.findall(text)])
         first, *words = text.split(" ")
+        self._learn(words)
         head = self._ids(first) if self._lead else self[first]
         return head + b"".join(map(self.__getitem__, words))
 
