@@ -32,6 +32,7 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, words: WordEncoder) -> TokenTree:
+        words.learn(text.split(" "))
         cuts, start = [0], 0
         while found := _BREAK.search(text, start + LEAF):
             start = found.start()

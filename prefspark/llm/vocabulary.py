@@ -38,6 +38,8 @@ class WordEncoder(dict):
         self._lead = "" if self._ids("a b") == plain else " "
 
     def _ids(self, text: str) -> bytes:
+        if not text:
+            return b""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
@@ -46,7 +48,7 @@ class WordEncoder(dict):
         self[word] = ids = self._ids(self._lead + word)
         return ids
 
-    def _learn(self, words: list[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode the words not met before, many in one call of the library."""
         new = [w for w in set(words) if w not in self]
         if len(self) + len(new) > REMEMBERED:
@@ -67,11 +69,11 @@ class WordEncoder(dict):
             return b""
         if not self._lead:
             text = text.replace("\n", " ")
-        elif _AFTER_SPACE.search(text) or text[0] == " ":
+        elif _AFTER_SPACE.search(text):
             return b"".join([self[p[1:]] if p[0] == " " else self._ids(p)
                              for p in _PIECES.findall(text)])
         first, *words = text.split(" ")
-        self._learn(words)
+        self.learn(words)
         head = self._ids(first) if self._lead else self[first]
         return head + b"".join(map(self.__getitem__, words))
 
