@@ -96,9 +96,11 @@ def main_text(html: str | None) -> str:
 
     Each block's density is its characters per tag, raised where few characters
     and tags belong to links. The block whose children's densities sum highest
-    holds the article, widened to the ``article`` or ``main`` element around it,
-    or to a parent that has as much text again in parts at least as dense as the
-    thinnest block between the body and it.
+    holds the article, widened to the ``article`` or ``main`` element around it.
+    Without one it is widened to its parent for as long as that has as much text
+    again beside it, in parts at least as dense as the thinnest block between the
+    body and it. Where that ends, only sections like it are added: blocks of the
+    same element that are at least half as dense.
     """
     if not html:
         return ""
@@ -132,17 +134,18 @@ def main_text(html: str | None) -> str:
         path.append(page.parents[path[-1]])
     least = min(dense[i] for i in path)
     named = [i for i in path if page.names[i] in ("article", "main")]
-    if named:
-        best = named[-1]
-    else:
-        for i in path[1:]:
-            beside = sum(chars[j] for j in range(1, size) if page.parents[j] == i and j != best
-                         and dense[j] >= least and 2 * linked[j] < chars[j])
-            if beside >= chars[best]:
-                best = i
+    parts = {named[-1] if named else best}
+    for child, i in zip(path, path[1:], strict=False) if not named else ():
+        beside = [j for j in range(1, size) if page.parents[j] == i and j != child
+                  and dense[j] >= least and 2 * linked[j] < chars[j]]
+        if sum(chars[j] for j in beside) >= chars[child]:
+            parts = {i}
+        elif chars[i] > chars[child]:
+            parts.update(j for j in beside if page.names[j] == page.names[child] and 2 * dense[j] >= dense[child])
+            break
     inside = [False] * size
     for i in range(size):
-        inside[i] = i == best or i > 0 and inside[page.parents[i]]
+        inside[i] = i in parts or i > 0 and inside[page.parents[i]]
     blocks, last = [], None
     for block, run, data, _ in page.texts:
         if inside[block]:

@@ -167,6 +167,16 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_without_article_is_the_densest_part():
+    """Made-up pages whose menu has a class name that says nothing."""
+    menu = "<div class=left><ul>" + "".join(f"<li>Entry {i}" for i in range(12)) + "</ul></div>"
+    story = [prose(60) for _ in range(5)]
+    for split in (5, 3):
+        parts = "".join(f"<div>{''.join(f'<p>{p}</p>' for p in some)}</div>" for some in (story[:split], story[split:]))
+        for page in (f"<div class=page>{menu}{parts}</div>", f"<div>{menu}<div><div>{parts}</div></div></div>"):
+            assert main_text(f"<body>{page}</body>") == "\n\n".join(story)
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
