@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prefspark.llm.components import connected_components
 from prefspark.llm.scratch import Scratch
-from prefspark.llm.words import lower_words, rows_with_ids
+from prefspark.llm.words import lower_words, row_print, rows_once
 
 #: Fingerprints in one tree; fuller shards are linked through midpoints.
 TREE_NODES = 1024
@@ -139,6 +139,26 @@ def _links(nodes: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
     return trees.unionByName(middle)
 
 
+def _placed(docs: DataFrame, key: str, text: str, shingle: int, radius: int, scratch: Scratch) -> tuple[
+        DataFrame, DataFrame]:
+    """Every row's fingerprint, and each fingerprint's first row and component."""
+    if radius % 2 or not 0 <= radius <= 8:
+        raise ValueError("radius must be 0, 2, 4, 6 or 8")
+
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).astype(np.int64))
+
+    prints = scratch.keep(docs.select(F.col(key).alias("id"), row_print(F.col(key), F.col(text)).alias("row"),
+                                      fingerprint(text).alias("fingerprint")), "fingerprints")
+    nodes = prints.groupBy("fingerprint").agg(F.min(F.struct(
+        F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
+    found = connected_components(_links(nodes, radius, scratch), scratch)
+    placed = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    return prints, placed
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle: int = 3, radius: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked within ``radius`` bits.
@@ -155,21 +175,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows. Returns the key, ``fingerprint`` (long) and ``component_id``, the
     smallest key reachable over links.
     """
-    if radius % 2 or not 0 <= radius <= 8:
-        raise ValueError("radius must be 0, 2, 4, 6 or 8")
-
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).astype(np.int64))
-
-    scratch = Scratch(docs.sparkSession)
-    prints = scratch.keep(docs.select(F.col(key).alias("id"), fingerprint(text).alias("fingerprint")),
-                          "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    found = connected_components(_links(nodes, radius, scratch), scratch)
-    placed = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    prints, placed = _placed(docs, key, text, shingle, radius, Scratch(docs.sparkSession))
+    smallest = placed.groupBy("component").agg(F.min("first.id").alias("component_id"))
     answer = placed.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(answer, "fingerprint").select(
         F.col("id").alias(key), "fingerprint", "component_id")
@@ -177,7 +184,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near duplicates, the smallest key, with all columns."""
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    return rows_with_ids(docs, groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(
-        key).distinct(), key)
+    """One document of each group of near duplicates, the smallest key, with all columns.
+
+    Of rows that repeat that key, or share a null key, one stays.
+    """
+    scratch = Scratch(docs.sparkSession)
+    prints, placed = _placed(docs, key, text, shingle, radius, scratch)
+    chosen = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return rows_once(docs, scratch.keep(chosen, "chosen"), prints, key, text)

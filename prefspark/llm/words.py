@@ -36,3 +36,30 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_se
     """
     right = ids.select(F.col(key).alias("_wanted")).hint("shuffle_hash")
     return docs.join(right, docs[key].eqNullSafe(F.col("_wanted")), how)
+
+
+def row_print(key: Column, text: Column) -> Column:
+    """Digest of a row's key and text; a null key differs from all others, a null text counts as empty."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.concat(F.lit("k"), key.cast("string")), F.lit("")), F.lit("\n"),
+                                  F.coalesce(text, F.lit("")))))
+
+
+def rows_once(docs: DataFrame, chosen: DataFrame, prints: DataFrame, key: str, text: str) -> DataFrame:
+    """One row of ``docs`` for each digest in ``chosen``, with all its columns.
+
+    ``prints`` holds the digest of every row of ``docs`` in a column ``row``, as
+    :func:`row_print` gives it, and ``chosen`` distinct ones. Only rows that
+    repeat both key and text are grouped, so other texts are moved once.
+    """
+    repeated = prints.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row")
+    marked = docs.withColumn("_row", row_print(docs[key], docs[text]))
+
+    def having(wanted: DataFrame) -> DataFrame:
+        right = wanted.select(F.col("row").alias("_wanted")).hint("shuffle_hash")
+        return marked.join(right, F.col("_row") == F.col("_wanted"), "left_semi")
+
+    several = chosen.join(repeated, "row", "left_semi")
+    if several.isEmpty():
+        return having(chosen).drop("_row")
+    return having(chosen.join(repeated, "row", "left_anti")).unionByName(
+        having(several).dropDuplicates(["_row"])).drop("_row")

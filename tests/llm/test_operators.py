@@ -20,7 +20,7 @@ from prefspark.llm.jobs import vocabulary_file
 from prefspark.llm.language_id import identify_languages, keep_identified
 from prefspark.llm.lm_scoring import cross_entropy_difference
 from prefspark.llm.packing import pack_documents
-from prefspark.llm.simhash_dedup import near_duplicates, simhash, tree_links
+from prefspark.llm.simhash_dedup import drop_near_duplicates, near_duplicates, simhash, tree_links
 from prefspark.llm.substring_dedup import repeated_passages
 from prefspark.llm.token_files import compress, expand, read_token_files, write_token_files
 from prefspark.llm.token_trees import TokenTree
@@ -70,6 +70,15 @@ def test_near_duplicates(docs):
         assert found[i]["component_id"] == min(reach)
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_one_row_stays_of_repeated_rows_and_null_keys(spark, drop):
+    """Made-up deliveries: row 1 comes twice, and rows without a key copy it and each other."""
+    a, b, c = TEXTS[4], TEXTS[5], TEXTS[6]
+    frame = spark.createDataFrame([(1, a), (1, a), (None, a), (None, b), (None, b), (2, c)], "doc_id int, text string")
+    found = drop(frame).collect()
+    assert len(found) == 3 and set(found) == {(1, a), (None, b), (2, c)}
+
+
 def test_tree_links_join_all_near_values():
     base = RNG.getrandbits(64)
     values = list({base ^ (1 << RNG.randrange(64)) ^ (1 << RNG.randrange(64)) for _ in range(200)})
