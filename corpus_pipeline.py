@@ -17,7 +17,7 @@ from prefspark.llm.simhash_dedup import drop_near_duplicates
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents with letters to tell a language by; the others go."""
     return keep_identified(docs)
 
 

@@ -161,8 +161,12 @@ def keep_identified(docs: DataFrame, text: str = "text", declared: str = "lang",
                     host: str = "source") -> DataFrame:
     """Documents whose language can be told, with all their columns.
 
-    Those without a single letter, null texts among them, are rejected.
+    Those without a single letter, null texts among them, are rejected. If no
+    row declares a language there is nothing to tell them apart by, and every
+    document with a letter stays.
     """
+    if docs.where(docs[declared].isNotNull()).isEmpty():
+        return docs.where(docs[text].rlike(r"[A-Za-z]|[^\x00-\x7F]"))
     found = identify_languages(docs, docs.columns, text, docs[declared], host=docs[host])
     names = [f"_{i}" for i in range(len(docs.columns))]
     return found.toDF(*names, "language", "confidence", "text_language").where(

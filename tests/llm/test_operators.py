@@ -102,6 +102,8 @@ def test_languages(spark, docs):
     kept = keep_identified(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(TEXTS))) - {0, 1, 2, 9}
+    unlabelled = keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r["doc_id"] for r in unlabelled.collect()} == set(range(len(TEXTS))) - {0, 1, 2, 9}
     said = [("de", "der die und nicht"), ("en", "the of and with")]
     rows = [(i, code, " ".join(RNG.choices(text.split(), k=20))) for i in range(60) for code, text in said]
     frame = spark.createDataFrame(rows, "id int, code string, text string")
