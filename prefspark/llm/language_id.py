@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 #: Slots that letter trigrams are hashed to; a model row holds one float each.
 SLOTS = 1 << 13
-#: Languages a model tells apart at most: the most often declared ones.
-MAX_LANGUAGES = 200
+#: Languages whose models are spread out or counted at once, and texts that are compared with them.
+BLOCK, TEXTS = 200, 256
 #: Chance that a declared language is the true one.
 DECLARED_RIGHT = 0.9
 #: Rows a host's, or its domain's, own counts need to weigh as much as the level above.
@@ -58,11 +58,11 @@ def address_suffix(url: Column) -> Column:
     return F.when(found != "/", found)
 
 
-def _counts(rows: DataFrame, by: str, languages: Sequence[str], name: str) -> DataFrame:
-    """Rows of each declared language per value of ``by``, as one array."""
-    return rows.where(F.col(by).isNotNull()).groupBy(by).agg(F.array(*[
-        F.sum(F.when(F.col("declared") == code, F.col("n")).otherwise(0)).cast("double")
-        for code in languages]).alias(name))
+def _counts(rows: DataFrame, by: str) -> DataFrame:
+    """The languages declared per value of ``by``, and the rows of each, as two arrays."""
+    return rows.where(F.col(by).isNotNull()).groupBy(by, "declared").agg(F.sum("n").cast("double").alias("n")).groupBy(
+        by).agg(F.collect_list(F.struct("declared", "n")).alias("found")).select(
+        by, F.col("found.declared").alias(f"{by}_codes"), F.col("found.n").alias(f"{by}_counts"))
 
 
 def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text",
@@ -75,8 +75,9 @@ def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text"
     the languages that the host's other rows declare. A host with few rows
     leans on its domain, and the domain on the whole table. Models and counts
     come from all rows that declare a language, by grouped sums; a row's own
-    declaration is left out of its own priors. Only the models, whose size is
-    bounded by ``MAX_LANGUAGES``, go to every task.
+    declaration is left out of its own priors. Every declared language has a
+    model. Tasks get the trigrams that each language was seen with, and spread
+    them out for ``BLOCK`` languages at a time.
 
     Returns the columns in ``carry``, then ``language``, ``confidence`` (its
     posterior probability) and ``text_language`` (by the text alone). The last
@@ -92,42 +93,76 @@ def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text"
                            host).alias("domain"))
     seen = rows.where("declared IS NOT NULL").groupBy("declared", "suffix", "host", "domain").agg(
         F.count("*").alias("n"))
-    top = seen.groupBy("declared").agg(F.sum("n").alias("n")).orderBy(
-        F.desc("n"), "declared").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["declared"] for r in top)
+    totals = dict(map(tuple, seen.groupBy("declared").agg(F.sum("n")).collect()))
+    languages = sorted(totals)
     at = {code: i for i, code in enumerate(languages)}
-    overall = np.array([dict((r["declared"], r["n"]) for r in top)[c] for c in languages], float)
+    overall = np.array([totals[code] for code in languages], float)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(languages), SLOTS), np.int64)
+        def found() -> pd.DataFrame:
+            used = [np.flatnonzero(n) for n in sums.values()]
+            return pd.DataFrame({"language": np.repeat([at[code] for code in sums], [len(u) for u in used]),
+                                 "slot": np.concatenate(used),
+                                 "n": np.concatenate([n[u] for n, u in zip(sums.values(), used, strict=True)])})
+
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for code, body in zip(batch["declared"], batch["text"], strict=True):
-                if code in at:
-                    sums[at[code]] += np.bincount(trigram_slots(body, markup), minlength=SLOTS)
-        language, slot = np.nonzero(sums)
-        yield pd.DataFrame({"language": language, "slot": slot, "n": sums[language, slot]})
+                if code not in sums:
+                    if len(sums) == BLOCK:
+                        yield found()
+                        sums.clear()
+                    sums[code] = np.zeros(SLOTS, np.int64)
+                sums[code] += np.bincount(trigram_slots(body, markup), minlength=SLOTS)
+        if sums:
+            yield found()
 
-    model = np.full((max(1, len(languages)), SLOTS), 0.5)
     table = rows.select("declared", "text").where("declared IS NOT NULL").mapInPandas(
-        count, "language long, slot long, n long").groupBy("language", "slot").agg(
-        F.sum("n").alias("n")).toArrow()
-    model[table["language"].to_numpy(), table["slot"].to_numpy()] += table["n"].to_numpy()
-    model = np.log(model / model.sum(axis=1, keepdims=True)).astype(np.float32)
+        count, "language int, slot int, n long").groupBy("language", "slot").agg(
+        F.sum("n").alias("n")).toArrow().sort_by("language")
+    of, slot, n = (table[c].to_numpy() for c in ("language", "slot", "n"))
+    sizes = np.bincount(of, n, len(languages)) + 0.5 * SLOTS
+    models = docs.sparkSession.sparkContext.broadcast((
+        of, slot, np.log((n + 0.5) / sizes[of]).astype(np.float32), np.log(0.5 / sizes).astype(np.float32)))
+
+    def likelihoods(slots: list[np.ndarray]) -> np.ndarray:
+        """Log-probability of each text's trigrams in every language."""
+        of, slot, seen, unseen = models.value
+        texts = np.stack([np.bincount(s, minlength=SLOTS).astype(np.float32) for s in slots])
+        told = np.empty((len(slots), len(languages)), np.float32)
+        for low in range(0, len(languages), BLOCK):
+            some = slice(*np.searchsorted(of, (low, low + BLOCK)))
+            model = np.repeat(unseen[low:low + BLOCK, None], SLOTS, axis=1)
+            model[of[some] - low, slot[some]] = seen[some]
+            told[:, low:low + BLOCK] = texts @ model.T
+        return told
 
     schema = "language string, confidence double, text_language string"
 
+    def spread(codes: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray | None:
+        if codes is None:
+            return None
+        level = np.zeros(len(languages))
+        level[[at[code] for code in codes]] = counts
+        return level
+
     @F.pandas_udf(schema)
-    def decide(texts: pd.Series, said: pd.Series, by_suffix: pd.Series, by_host: pd.Series,
-               by_domain: pd.Series) -> pd.DataFrame:
+    def decide(texts: pd.Series, said: pd.Series, suffix_codes: pd.Series, suffix_counts: pd.Series,
+               host_codes: pd.Series, host_counts: pd.Series, domain_codes: pd.Series,
+               domain_counts: pd.Series) -> pd.DataFrame:
+        if not languages:
+            return pd.DataFrame({"language": [None] * len(texts), "confidence": 0.0, "text_language": None})
         none = np.zeros(len(languages))
-        share = (overall + 1) / (overall + 1).sum() if languages else none
+        share = (overall + 1) / (overall + 1).sum()
+        told_of = (told for i in range(0, len(texts), TEXTS) for told in likelihoods(
+            [trigram_slots(body, markup) for body in texts.iloc[i:i + TEXTS]]))
         out = []
-        for body, code, ends, own, wide in zip(texts, said, by_suffix, by_host, by_domain, strict=True):
-            slots = trigram_slots(body, markup)
-            if not len(slots) or not languages:
+        for told, code, *levels in zip(told_of, said, suffix_codes, suffix_counts, host_codes, host_counts,
+                                       domain_codes, domain_counts, strict=True):
+            if not told.any():
                 out.append((None, 0.0, None))
                 continue
-            told = model @ np.bincount(slots, minlength=SLOTS).astype(np.float32)
+            ends, own, wide = (spread(*levels[i:i + 2]) for i in (0, 2, 4))
             self_ = none.copy()
             score = TEXT_WEIGHT * told.astype(float)
             if code in at:
@@ -148,12 +183,9 @@ def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text"
         return pd.DataFrame(out, columns=["language", "confidence", "text_language"])
 
     for by in ("suffix", "host", "domain"):
-        if languages:
-            rows = rows.join(_counts(seen, by, languages, f"{by}_counts"), by, "left")
-        else:
-            rows = rows.withColumn(f"{by}_counts", F.lit(None).cast("array<double>"))
-    found = rows.select("row", decide("text", "declared", "suffix_counts", "host_counts",
-                                      "domain_counts").alias("found"))
+        rows = rows.join(_counts(seen, by), by, "left")
+    found = rows.select("row", decide("text", "declared", *[
+        f"{by}_{kind}" for by in ("suffix", "host", "domain") for kind in ("codes", "counts")]).alias("found"))
     return found.select("row.*", "found.*")
 
 

@@ -112,6 +112,17 @@ def test_languages(spark, docs):
     assert len(found) == 40 and all(r["language"] == r["code"] for r in found)
 
 
+def test_every_declared_language_has_a_model(spark):
+    """450 made-up languages, each with its own words; the last ones are declared least often."""
+    codes = [a + b for a in "abcdefghijklmnopqr" for b in "abcdefghijklmnopqrstuvwxy"]
+    texts = {code: " ".join("".join(RNG.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)) for code in codes}
+    rows = [(code, text, code) for i, (code, text) in enumerate(texts.items()) for _ in range(2 - i // 225)]
+    frame = spark.createDataFrame([*rows, *[(code, text, None) for code, text in texts.items()]],
+                                  "code string, text string, told string")
+    found = identify_languages(frame, ["code", "told"], "text", frame["told"]).where("told IS NULL").collect()
+    assert len(found) == 450 and all(r["language"] == r["text_language"] == r["code"] for r in found)
+
+
 def test_scores_rank_unseen_target_texts_first(spark):
     """Two made-up styles; only some of the first style's documents are shown as the target."""
     rows = [(i, " ".join(RNG.choices(WORDS[:200] if i % 2 else WORDS[100:400], k=80))) for i in range(200)]
