@@ -42,7 +42,8 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     files, found = _file_system(spark, path)
     if not files.exists(found):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # Folder names such as batch=3 would be read as a further column.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
