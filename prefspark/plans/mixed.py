@@ -12,13 +12,12 @@ from prefspark.functions.hashing import shuffle_key
 from prefspark.plans.recipes import RECIPES
 
 
-def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
-    """Union the triples of each shape's recipe and shuffle them together.
+def source_pairs(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The triples of each shape's recipe, with ``source`` and ``row_id``, in no order.
 
     ``sources`` maps a shape name to its DataFrame. Rows an adapter cannot
     read (null scores, short message lists) are dropped rather than failing
-    the run. ``position`` is dense from 0, ordered by the hash of
-    ``"<seed>:shuffle:<source>:<row_id>"``, then source, then row id.
+    the run.
     """
     parts = []
     for shape, df in sources.items():
@@ -30,7 +29,16 @@ def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
+    return union
+
+
+def mixed_pairs(sources: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
+    """The pairs of all sources (see :func:`source_pairs`), shuffled together.
+
+    ``position`` is dense from 0, ordered by the hash of
+    ``"<seed>:shuffle:<source>:<row_id>"``, then source, then row id.
+    """
     key = "__key"
-    keyed = union.withColumn(key, shuffle_key(seed, "source", "row_id"))
+    keyed = source_pairs(sources).withColumn(key, shuffle_key(seed, "source", "row_id"))
     ranked = with_positions(keyed, [key, "source", "row_id"]).drop(key)
     return ranked.select("source", "row_id", "position", "prompt", "chosen", "rejected")
