@@ -13,6 +13,7 @@ from prefspark.operators.ordering import (
     preview, report, seeded_shuffle, shuffled_sample)
 from prefspark.plans.mixed import mixed_pairs
 from prefspark.plans.prepare import prepare_pairs
+from prefspark.sources.splits import read_split
 from prefspark.plans.recipes import RECIPES, prepared_pairs
 
 SEED = 42
@@ -67,14 +68,13 @@ def pairs_from_chat_table(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.pairs_from_chat(table(spark, tables, "chat_prefs"), keep="record_id")
 
 
-def annotate_scored_split(spark: SparkSession, tables: str) -> DataFrame:
-    """The scored split with prompt, chosen and rejected added beside every column.
+def annotate_scored_split(spark: SparkSession, root: str) -> DataFrame:
+    """The split ``<root>/scored/train`` with prompt, chosen and rejected beside every column.
 
     No filter or shuffle; a null score fails the run. Prints the row count and
     the first row.
     """
-    df = table(spark, tables, "scored_comparisons")
-    out = pairs.annotate_score_pairs(df)
+    out = pairs.annotate_score_pairs(read_split(spark, root, "scored"))
     rows = out.count()
     print(f"scored split: {rows} rows")
     first = out.take(1)

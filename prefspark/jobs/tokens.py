@@ -10,7 +10,9 @@ from prefspark.jobs.common import table
 from prefspark.operators import pairs
 from prefspark.operators.batching import epoch_schedule, pad_batches
 from prefspark.operators.budget import fit_token_budget as fit_budget
-from prefspark.operators.tokens import DEFAULT_LIMITS, EOS_PIECE, encode, piece_id
+from prefspark.operators.tokens import (
+    DEFAULT_LIMITS, EOS_PIECE, encode, piece_id, tokenize_pairs, vocab_rows)
+from prefspark.operators.word_pairs import reply_logps
 from prefspark.jobs.files import TEMPLATE_JSONL_QUARANTINED_SQL
 from prefspark.plans.jsonl import template_then_tokenize
 
@@ -82,6 +84,16 @@ def template_then_tokenize_jsonl(spark: SparkSession, tables: str) -> DataFrame:
                                   table(spark, tables, "vocab"))
 
 
+def baseline_reply_logps(spark: SparkSession, tables: str) -> DataFrame:
+    """Both replies of every rated pair scored once by a word-pair baseline model."""
+    vocab = table(spark, tables, "vocab")
+    # Re-delivered rows are identical copies of their pair.
+    unique = table(spark, tables, "rated_pairs").select(
+        "pair_id", "prompt", "chosen", "rejected").dropDuplicates(["pair_id"])
+    ids = fit_budget(tokenize_pairs(unique, vocab, key="pair_id", limits=None)).drop("truncated")
+    return reply_logps(ids, "pair_id", vocab_rows(vocab), _pad_id(spark, tables))
+
+
 # Reference SQL (DuckDB) for the token jobs, used by the tests.
 def ids_sql(x: str, limit: int | None = None) -> str:
     pieces = f"list_filter(regexp_split_to_array({x}, '[ \\t\\r\\n]+'), lambda p: p <> '')"
@@ -171,6 +183,29 @@ FROM (SELECT pair_id, '<|im_start|>user' || chr(10) || input || '<|im_end|>' ||
 
 BATCH_READY_PAIRS_SQL = _padded_sql(_fit_sql(_TEMPLATED_CODE_IDS_SQL), "truncated, ")
 
+_RATED_IDS_SQL = f"""
+SELECT pair_id, {ids_sql('prompt')} AS prompt_input_ids, {ids_sql('chosen')} AS chosen_input_ids,
+       {ids_sql('rejected')} AS rejected_input_ids
+FROM (SELECT DISTINCT pair_id, prompt, chosen, rejected FROM rated_pairs), {VOCAB_SQL}"""
+
+BASELINE_REPLY_LOGPS_SQL = f"""
+WITH t AS ({_fit_sql(_RATED_IDS_SQL)}),
+r AS (SELECT pair_id, side, ids, list_concat([coalesce(prompt_input_ids[-1],
+             (SELECT min(token_id) FROM vocab WHERE piece = '<|endoftext|>'))], ids) AS before
+      FROM (SELECT pair_id, prompt_input_ids, 'chosen' AS side, chosen_input_ids AS ids FROM t UNION ALL
+            SELECT pair_id, prompt_input_ids, 'rejected', rejected_input_ids FROM t)),
+w AS (SELECT pair_id, side, unnest(before[:-2]) AS a, unnest(ids) AS b FROM r WHERE len(ids) > 0),
+ab AS (SELECT a, b, count(*) AS n, sum(count(*)) OVER (PARTITION BY a) AS n_a FROM w GROUP BY a, b),
+s AS (SELECT pair_id, side, sum(ln((n + 1) / (n_a + (SELECT count(*) FROM vocab)))) AS logp
+      FROM w JOIN ab USING (a, b) GROUP BY pair_id, side),
+f AS (SELECT r.pair_id, r.side, CASE WHEN ids IS NOT NULL THEN coalesce(logp, 0) END AS logp,
+             len(ids)::BIGINT AS tokens FROM r LEFT JOIN s USING (pair_id, side))
+SELECT pair_id, max(logp) FILTER (WHERE side = 'chosen') AS ref_chosen,
+       max(logp) FILTER (WHERE side = 'rejected') AS ref_rejected,
+       max(tokens) FILTER (WHERE side = 'chosen') AS chosen_tokens,
+       max(tokens) FILTER (WHERE side = 'rejected') AS rejected_tokens
+FROM f GROUP BY pair_id"""
+
 EPOCH_BATCH_SCHEDULE_SQL = """
 WITH e AS (SELECT unnest([0, 1, 2]) AS epoch),
 n AS (SELECT count(*) AS n FROM token_pairs),
