@@ -86,12 +86,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, key: str = "do
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, sequence, offset = encoder(sent), TaskContext.get().partitionId() << 32, 0
-        last, ids = None, b""
         for batch in batches:
             pieces = []
-            for name, body in zip(batch["id"], batch["text"], strict=True):
-                if last is None or body != last[0]:
-                    last, ids = (body,), words.encode(body) + end
+            for name, ids in zip(batch["id"], words.encode_all(batch["text"].tolist()), strict=True):
+                ids += end
                 start, total = 0, len(ids) // 4
                 while start < total:
                     taken = min(length - offset, total - start)

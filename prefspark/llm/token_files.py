@@ -124,9 +124,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         words, part = encoder(sent), TaskContext.get().partitionId()
         keys, texts, held, first = [], [], 0, 0
         for batch in batches:
-            for name, body in zip(batch["id"], batch["text"], strict=True):
+            for name, ids in zip(batch["id"], words.encode_all(batch["text"].tolist()), strict=True):
                 keys.append(None if pd.isna(name) else name)
-                texts.append(words.encode(body) + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= SHARD_IDS:
                     yield shard(part, first, keys, texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Words a Python worker remembers before it starts anew, and words encoded in one call.
-REMEMBERED, CALL = 700_000, 5_000
+REMEMBERED, CALL = 700_000, 200
+#: Characters of the texts that are split into words at once.
+TOGETHER = 4_000_000
 
 #: Unicode white space, which no word of these vocabularies has inside.
 _SPACE = (r"\t-\r \x85\xa0"
           r"\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
-_AFTER_SPACE = re.compile(f"[{_SPACE}] ")
+#: A longer run before a space is one piece, which must not be split.
+_RUN = re.compile(f"[{_SPACE}][{_SPACE}] ")
+#: White space and the sign between words that are encoded together; words with them go alone.
+_UNMARKED = re.compile(f"[{_SPACE}²]")
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 _encoders: dict[int, WordEncoder] = {}
@@ -36,6 +42,8 @@ class WordEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         plain = self._ids("a") + self._ids("b")
         self._lead = "" if self._ids("a b") == plain else " "
+        mark = "\n" if self._lead else " ² "
+        self._mark = mark, np.frombuffer(self._ids(f"a{mark}{self._lead}b")[4:-4], "<u4").item()
 
     def _ids(self, text: str) -> bytes:
         if not text:
@@ -50,32 +58,60 @@ class WordEncoder(dict):
 
     def learn(self, words: list[str]) -> None:
         """Encode the words not met before, many in one call of the library."""
-        new = [w for w in set(words) if w not in self]
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
-        for i in range(0, len(new), CALL):
-            some = new[i:i + CALL]
-            found = self._tokenizer.encode([self._lead + w for w in some] if self._lead else some,
-                                           is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64),
-                                              minlength=len(some)))).tolist()
-            self.update(zip(some, [ids[s:e] for s, e in zip([0, *ends], ends, strict=False)],
-                            strict=True))
+            new = words
+        mark, number = self._mark
+        odd = [w for w in new if _UNMARKED.search(w)]
+        alone = self._tokenizer.encode_batch_fast([self._lead + w for w in odd], add_special_tokens=False)
+        self.update(zip(odd, [np.array(found.ids, "<u4").tobytes() for found in alone], strict=True))
+        plain = [w for w in new if w and w not in self]
+        groups = [plain[i:i + CALL] for i in range(0, len(plain), CALL)]
+        joint = f"{mark}{self._lead}"
+        for some, found in zip(groups, self._tokenizer.encode_batch_fast(
+                [self._lead + joint.join(some) for some in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == number)
+            raw = ids.tobytes()
+            self.update(zip(some, [raw[s:e] for s, e in zip([0, *(4 * ends + 4).tolist()], [
+                *(4 * ends).tolist(), len(raw)], strict=True)], strict=True))
+
+    def _parts(self, text: str) -> tuple[bytes, list[str]]:
+        """Ids of a text's beginning, and the words behind it."""
+        if not self._lead:
+            return b"", text.replace("\n", " ").split(" ")
+        first, *words = text.split(" ")
+        return self._ids(first), words
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null and empty texts have none."""
-        if not text:
-            return b""
-        if not self._lead:
-            text = text.replace("\n", " ")
-        elif _AFTER_SPACE.search(text):
-            return b"".join([self[p[1:]] if p[0] == " " else self._ids(p)
-                             for p in _PIECES.findall(text)])
-        first, *words = text.split(" ")
-        self.learn(words)
-        head = self._ids(first) if self._lead else self[first]
-        return head + b"".join(map(self.__getitem__, words))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Ids of each whole text; new words of all are encoded together."""
+        found: dict[str | None, bytes] = dict.fromkeys(texts, b"")
+        plain, held, words = {}, 0, set()
+
+        def finish() -> None:
+            self.learn(list(words))
+            for text, (head, rest) in plain.items():
+                found[text] = head + b"".join(map(self.__getitem__, rest))
+
+        for text in found:
+            if not text:
+                continue
+            if self._lead and _RUN.search(text):
+                found[text] = b"".join([self[p[1:]] if p[0] == " " else self._ids(p) for p in _PIECES.findall(text)])
+                continue
+            plain[text] = parts = self._parts(text)
+            words.update(parts[1])
+            held += len(text)
+            if held > TOGETHER:
+                finish()
+                plain, held, words = {}, 0, set()
+        finish()
+        return [found[text] for text in texts]
 
 
 def send_vocabulary(spark: SparkSession, path: str) -> Broadcast:
