@@ -64,7 +64,10 @@ def policy_tokens(pairs: DataFrame, vocab: DataFrame, key: list[str], carry: lis
     """
     ids = fit_token_budget(tokenize_pairs(pairs, vocab, carry=carry, limits=None, key=key)).drop("truncated")
     none = F.array().cast("array<int>")
-    return materialized(ids.withColumns({c: F.array_distinct(F.coalesce(c, none)) for c in _IDS}).repartition(*key))
+    # One task per core, so that few gradients travel.
+    tasks = pairs.sparkSession.sparkContext.defaultParallelism
+    return materialized(ids.withColumns({c: F.array_distinct(F.coalesce(c, none)) for c in _IDS}).repartition(
+        tasks, *key))
 
 
 def _side(column: pa.ListArray, seed: int) -> np.ndarray:
