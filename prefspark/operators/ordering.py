@@ -31,6 +31,8 @@ from prefspark.session import ensure_checkpoint_dir
 
 #: Leading hex digits of the shuffle key by which rows are counted for a cap.
 _PREFIX = 4
+#: Largest sample that one task sorts.
+TOP_ROWS = 10_000
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -148,13 +150,19 @@ def shuffled_sample(df: DataFrame, id_col: str | Sequence[str], cap: int | None,
     """The first ``cap`` rows of :func:`seeded_shuffle`, with their positions.
 
     An exact-size sample without replacement; a smaller cap is always a prefix
-    of a larger one. Rows are first counted by the leading digits of their
-    shuffle keys; only those whose digits the cap can reach are numbered.
+    of a larger one. For up to :data:`TOP_ROWS` rows, each task keeps its first
+    ``cap`` rows and one task merges them, in one pass over the table. For more,
+    rows are first counted by the leading digits of their shuffle keys, and only
+    those whose digits the cap can reach are numbered.
     """
     limit = check_cap(cap)
     if limit is None:
         return seeded_shuffle(df, id_col, seed, position)
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    if limit <= TOP_ROWS:
+        key = "__shuffle_key"
+        first = df.withColumn(key, shuffle_key(seed, *ids)).orderBy(key, *ids).limit(limit)
+        return first.withColumn(position, (F.row_number().over(Window.orderBy(key, *ids)) - 1).cast("bigint")).drop(key)
     prefix = F.substring(shuffle_key(seed, *ids), 1, _PREFIX)
     # At most 16 ** _PREFIX rows, whatever the table's size.
     counts = df.groupBy(prefix.alias("prefix")).count().orderBy("prefix").collect()
