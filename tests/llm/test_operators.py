@@ -135,20 +135,22 @@ def test_scores_rank_unseen_target_texts_first(spark):
     assert found[200] is None and sum(other > like for other, like in unseen) >= 48
 
 
-def test_scores_count_every_word_and_pair(spark):
-    """60,000 made-up words, each in two documents, against counts in plain Python."""
-    texts = [[f"w{(i * 500 + j) % 60_000}" for j in range(1000)] for i in range(120)]
+@pytest.mark.parametrize("order", [1, 2])
+def test_scores_count_every_ngram_but_the_documents_own(spark, order):
+    """60,000 made-up words, each in two documents, and one in all, against counts in plain Python."""
+    texts = [["the"] * 50 + [f"w{(i * 500 + j) % 60_000}" for j in range(1000)] for i in range(120)]
     frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
-    found = {r["doc_id"]: r for r in cross_entropy_difference(frame, frame.where("doc_id < 30")).collect()}
-    for column, some, scale in (("target_loss", texts[:30], 1), ("background_loss", texts, 0.25)):
-        pairs = Counter(p for t in some for p in zip(["", *t], t, strict=False))
-        words, before = Counter(w for t in some for w in t), Counter()
-        for (first, _), n in pairs.items():
-            before[first] += n
+    found = {r["doc_id"]: r for r in cross_entropy_difference(
+        frame, frame.where("doc_id < 30"), order=order).collect()}
+    grams = [Counter(zip(["", *t], t, strict=False) if order == 2 else t) for t in texts]
+    size = len(set().union(*grams))
+    for column, some, scale in (("target_loss", range(30), 1), ("background_loss", range(120), 0.25)):
+        total = sum((grams[i] for i in some), Counter())
         for i in (0, 29, 30, 77):
-            loss = [-math.log((pairs[a, b] * scale + 5 * (words[b] * scale + 1) / (30_000 + 60_000))
-                              / (before[a] * scale + 5)) for a, b in zip(["", *texts[i]], texts[i], strict=False)]
-            assert found[i][column] == pytest.approx(sum(loss) / 1000)
+            own = grams[i] if i in some else Counter()
+            everything = (total.total() - own.total()) * scale + 5 * size
+            loss = [-n * math.log(((total[g] - own[g]) * scale + 5) / everything) for g, n in grams[i].items()]
+            assert found[i][column] == pytest.approx(sum(loss) / 1050)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
