@@ -17,13 +17,19 @@ tbody td tfoot th thead tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-SKIPPED = frozenset("""aside audio button canvas datalist dialog fieldset footer form head iframe input menu nav
-noscript object script select style svg template textarea title video""".split())
+SKIPPED = frozenset("""audio button canvas datalist head iframe input noscript object script select style svg template
+textarea title video""".split())
+#: Elements that surround an article, unless it turns out to be inside.
+ASIDE = frozenset("aside dialog fieldset footer form menu nav".split())
+#: Those that hold no article even if they are all there is.
+MENUS = frozenset("footer menu nav".split())
 #: Words in a class, id or role that mark what surrounds an article.
 AROUND = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices notification
 pagination popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget complementary contentinfo search""".split())
+#: Those of them for what readers write, which may be longer than the article.
+READERS = frozenset("comment comments disqus replies respond".split())
 #: Start tags that end an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -32,10 +38,19 @@ _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Page(HTMLParser):
-    """Blocks of a page, each with its parent, its texts and its counts of tags and links."""
+    """Blocks of a page, each with its parent, its texts and its counts of tags and links.
 
-    def __init__(self) -> None:
+    Elements whose name or class marks the surroundings of an article are left
+    out, but for those numbered in ``spared``.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self._spared, self._number, self._seen = spared, 0, 0
+        #: Open and closed elements that were left out: text and articles before them, later inside them.
+        self._doubtful: dict[int, list[int]] = {}
+        self._articles = 0
+        self._marks: list[int] = [0]
         self.parents, self.names, self.tags, self.links = [-1], ["body"], [1], [0]
         self.texts: list[tuple[int, int, str, bool]] = []
         self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
@@ -53,11 +68,21 @@ class _Page(HTMLParser):
                 self.handle_data(" ")
             self.tags[block] += not skipped
             return
-        if not skipped and tag not in ("html", "body"):
+        self._number += 1
+        doubtful = 0
+        if tag in SKIPPED:
+            skipped = True
+        elif tag not in ("html", "body"):
             said = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
             inside = any(name in ("article", "main") for name, *_ in self._open)
-            skipped = tag in SKIPPED or tag == "header" and not inside or bool(
-                said & AROUND) and tag not in ("article", "main") or "comment" in said
+            around = said & AROUND - ({"header"} if inside else set())
+            self._articles += tag in ("article", "main") and "comment" not in said
+            if tag in ASIDE or tag == "header" and not inside or bool(
+                    around) and tag not in ("article", "main") or "comment" in said:
+                doubtful = self._number
+                if doubtful not in self._spared:
+                    skipped = True
+                self._doubtful[doubtful] = [self._seen, self._articles, tag in MENUS or bool(said & READERS)]
         if not skipped:
             if tag in BLOCKS and tag not in ("html", "body"):
                 self.parents.append(block)
@@ -69,16 +94,36 @@ class _Page(HTMLParser):
                 self.tags[block] += 1
                 self.links[block] += tag == "a"
         self._open.append((tag, block, skipped, linked or tag == "a"))
+        self._marks.append(-1 if tag in SKIPPED or self._marks[-1] < 0 else doubtful)
 
     def _end(self, names: set[str] | frozenset[str], stop: frozenset[str]) -> None:
         """Close the nearest open element of ``names`` unless one of ``stop`` is nearer."""
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] in names:
-                del self._open[i:]
+                self._leave(i)
                 return
             if self._open[i][0] in stop:
                 return
 
+    def _leave(self, i: int) -> None:
+        """Close the open elements from place ``i`` on."""
+        for number in self._marks[i:]:
+            if number > 0:
+                found = self._doubtful[number]
+                found[0], found[1] = self._seen - found[0], self._articles - found[1]
+        del self._open[i:], self._marks[i:]
+
+    def around_article(self) -> frozenset[int]:
+        """Elements that were left out though the article seems to be inside.
+
+        They hold an article element, or on a page without one more than half of
+        the text, and are neither menus nor for readers' comments. To be called
+        at the page's end.
+        """
+        self._leave(1)
+        return frozenset(number for number, (seen, articles, never) in self._doubtful.items()
+                         if not never and (articles or not self._articles and 2 * seen > self._seen))
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._run += 1
@@ -87,6 +132,8 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         _, block, skipped, linked = self._open[-1]
+        if self._marks[-1] >= 0:
+            self._seen += len(data) - data.count(" ")
         if not skipped:
             self.texts.append((block, self._run, data, linked))
 
@@ -107,6 +154,10 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    if spared := page.around_article():
+        page = _Page(spared)
+        page.feed(html)
+        page.close()
     size = len(page.parents)
     chars, linked, tags, links = [0] * size, [0] * size, page.tags[:], page.links[:]
     for block, _, data, in_link in page.texts:

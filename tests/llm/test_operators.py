@@ -219,6 +219,19 @@ def test_main_text_without_article_is_the_densest_part():
             assert main_text(f"<body>{page}</body>") == "\n\n".join(story)
 
 
+def test_main_text_survives_names_around_it():
+    """Made-up pages whose wrappers are named like what surrounds an article."""
+    story = [prose(50) for _ in range(3)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    side = f"<div class=sidebar>{prose(20)}</div><div class=comments><p>{prose(300)}</div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div id=page-with-menu>", "</div>"),
+                       ("<form>", "</form>"), ("<div class=modal><aside>", "</aside></div>")):
+        assert main_text(f"<body>{start}<article>{body}</article>{side}{end}") == "\n\n".join(story)
+        assert main_text(f"<body>{start}<div>{body}</div>{end}<nav>{prose(9)}</nav>") == "\n\n".join(story)
+    titled = f"<article><div class=entry-header><h1>Title</h1></div>{body}</article>"
+    assert main_text(titled) == "\n\n".join(["Title", *story])
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
