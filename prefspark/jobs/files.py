@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prefspark.jobs.common import out_path, table
 from prefspark.jobs.pairs import RATED_KEEP_SQL, STEM_SAMPLE_TEMPLATED_SQL, stem_sample_templated
 from prefspark.operators import filters, pairs
-from prefspark.operators.upsert import drop_versions, merge_latest, read_current
+from prefspark.operators.upsert import latest_per_key, write_deliveries
 from prefspark.plans.jsonl import OUT_NAME, templated_lines
 from prefspark.functions.text import last_segment
 from prefspark.session import ensure_checkpoint_dir
@@ -61,38 +61,19 @@ UPSERT_COLUMNS = ("pair_id", "prompt", "chosen", "rejected", "rating", "rejected
 def upsert_stem_pairs_table(spark: SparkSession, tables: str) -> DataFrame:
     """Maintain a pairs table keyed by pair id from monthly deliveries of rated rows.
 
-    The rated filter runs once: passing rows are written as deliveries, one
-    folder per month of arrival, so each merge reads only its own month's
-    folder (partition pruning) instead of scanning and filtering the whole
-    table again. Deliveries are merged in arrival order; the last one is
-    merged a second time to show that a re-run changes nothing. Of the table
-    versions this run writes, only the newest two are kept. Returns the final
-    table.
+    The passing rows are written once, each to the delivery of its month of
+    arrival. A delivery replaces only itself, so running one again, as is done
+    here with the latest, changes nothing. Returns the latest row of every pair.
     """
-    rated = table(spark, tables, "rated_pairs")
-    tag = input_tag(tables)
-    inbox = out_path(spark, "deliveries", "stem_pairs", tag)
-    (filters.filter_rated_pairs(rated)
-     .select(*UPSERT_COLUMNS, F.date_format("ingested_at", "yyyy-MM").alias("month"))
-     .write.mode("overwrite").partitionBy("month").parquet(inbox))
-    deliveries = spark.read.parquet(inbox)
-    # One row per month of arrival: a few dozen values, whatever the data size.
-    months = [r[0] for r in deliveries.select("month").distinct().orderBy("month").collect()]
-    path = out_path(spark, "tables", "stem_pairs", tag)
-    written = []
-    for m in months + months[-1:]:
-        delivery = deliveries.where(F.col("month") == F.lit(m))
-        written.append(merge_latest(spark, path, delivery, "pair_id", "ingested_at",
-                                    UPSERT_COLUMNS))
-        # Each version is a full copy of the table: of those this run wrote,
-        # keep only the newest two (the current one and the one before, which
-        # a reader may still be reading).
-        drop_versions(spark, path, written[:-2])
-        written = written[-2:]
-    current = read_current(spark, path)
-    if current is None:
-        return deliveries.select(*UPSERT_COLUMNS[:-1]).limit(0)
-    return current.select(*UPSERT_COLUMNS[:-1])
+    rows = filters.filter_rated_pairs(table(spark, tables, "rated_pairs")).select(
+        *UPSERT_COLUMNS, F.date_format("ingested_at", "yyyy-MM").alias("month"))
+    path = out_path(spark, "tables", "stem_pair_deliveries", input_tag(tables))
+    write_deliveries(rows, path, "month")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    last = stored.agg(F.max("month")).first()[0]
+    write_deliveries(rows.where(F.col("month") == F.lit(last)), path, "month")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return latest_per_key(stored.select(*UPSERT_COLUMNS), "pair_id", "ingested_at").select(*UPSERT_COLUMNS[:-1])
 
 
 def input_tag(tables: str) -> str:

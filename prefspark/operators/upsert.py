@@ -1,6 +1,7 @@
-"""Keyed upserts into a Parquet table kept as numbered versions.
+"""Keyed upserts into a Parquet table, kept as its deliveries or as numbered versions.
 
-Each merge writes a complete new version folder ``<table>/version=<n>`` and
+With :func:`write_deliveries` a merge writes only its own rows, and readers take
+the latest row of each key. With :func:`merge_latest` each merge writes a complete new version folder ``<table>/version=<n>`` and
 readers take the highest version whose write committed (``_SUCCESS``), so a
 stopped merge never leaves a half-written current table. A row replaces the
 stored row of its key only when it is at least as recent, which makes a merge
@@ -84,6 +85,16 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
     return version
 
 
+def write_deliveries(batch: DataFrame, table: str, delivery: str) -> None:
+    """Add rows to a table that is kept as its deliveries, named in the column ``delivery``.
+
+    Only the deliveries in ``batch`` are written, each to a folder of its own, so
+    the cost doesn't grow with the table, and delivering again changes nothing.
+    Rows are resolved when they are read, by :func:`latest_per_key`.
+    """
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(delivery).parquet(table)
+
+
 def drop_versions(spark: SparkSession, table: str, versions: Sequence[int]) -> None:
     """Delete the given version folders of ``table``.
 
@@ -97,4 +108,4 @@ def drop_versions(spark: SparkSession, table: str, versions: Sequence[int]) -> N
 
 
 __all__ = ["committed_versions", "drop_versions", "latest_per_key", "merge_latest",
-           "read_current"]
+           "read_current", "write_deliveries"]

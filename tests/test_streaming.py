@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from prefspark.jobs.common import table
 from prefspark.jobs.metrics import preference_metrics_by_checkpoint
 from prefspark.jobs.pairs import filter_rated_pairs
-from prefspark.operators.upsert import merge_latest, read_current
+from prefspark.operators.upsert import latest_per_key, merge_latest, read_current, write_deliveries
 from prefspark.operators import filters
 from prefspark.streaming import jobs as streams
 from tests.compare import _same, _sort_key, spark_rows
@@ -101,26 +101,35 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
     assert current.groupBy("pair_id").count().where("count > 1").count() == 0
 
 
-def test_upsert_job_keeps_two_of_its_own_versions(spark, scratch_dir):
+def test_delivery_writes_only_itself(spark, scratch_dir):
+    """Made-up deliveries: a later one replaces rows, a repeated one changes nothing."""
+    schema, path = "k int, v string, at int, month string", f"{scratch_dir}/table"
+
+    def deliver(*rows):
+        write_deliveries(spark.createDataFrame(rows, schema), path, "month")
+        files = {name for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+        table = latest_per_key(spark.read.schema(schema).parquet(path).drop("month"), "k", "at")
+        return files, sorted(map(tuple, table.select("k", "v").collect()))
+
+    early = [(1, "a", 1, "01"), (2, "b", 1, "01"), (2, "b", 1, "01")]
+    files, rows = deliver(*early)
+    assert rows == [(1, "a"), (2, "b")]
+    more, rows = deliver((2, "c", 5, "02"), (3, None, 5, "02"))
+    assert files < more and rows == [(1, "a"), (2, "c"), (3, None)]
+    assert deliver(*early)[1] == rows
+
+
+def test_upsert_job_can_run_again(spark, scratch_dir):
     from prefspark.jobs import files
-    from prefspark.jobs.common import out_path
-    from prefspark.operators.upsert import committed_versions
     key = "spark.prefspark.outputDir"
     before = spark.conf.get(key)
     try:
         spark.conf.set(key, scratch_dir)
-        tables = data_dir("sf0.001")
-        first = sorted(map(tuple, files.upsert_stem_pairs_table(spark, tables).collect()))
-        path = out_path(spark, "tables", "stem_pairs", files.input_tag(tables))
-        after_one = committed_versions(spark, path)
-        assert len(after_one) == 2 and after_one[1] == after_one[0] + 1
-        again = sorted(map(tuple, files.upsert_stem_pairs_table(spark, tables).collect()))
-        after_two = committed_versions(spark, path)
+        first, again = (sorted(map(tuple, files.upsert_stem_pairs_table(spark, data_dir("sf0.001")).collect()))
+                        for _ in range(2))
     finally:
         spark.conf.set(key, before)
-    assert again == first
-    # The first run's versions are left alone; the second keeps its newest two.
-    assert after_two[:2] == after_one and len(after_two) == 4
+    assert again == first and first
 
 
 def test_streams_read_tables_of_part_files(spark, scratch_dir):
