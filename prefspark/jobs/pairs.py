@@ -9,11 +9,12 @@ from prefspark.functions.template import chat_template
 from prefspark.functions.topic import DEFAULT_KEYWORDS, topic_match
 from prefspark.jobs.common import out_path, table
 from prefspark.operators import filters, pairs, ranking
+from prefspark.operators.leaks import split_without_leaks
 from prefspark.operators.ordering import (
     preview, report, seeded_shuffle, shuffled_sample)
 from prefspark.plans.mixed import mixed_pairs
 from prefspark.plans.prepare import prepare_pairs
-from prefspark.sources.splits import read_split
+from prefspark.sources.splits import read_split, split_path
 from prefspark.plans.recipes import RECIPES, prepared_pairs
 
 SEED = 42
@@ -104,6 +105,22 @@ def mixed_source_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def split_pairs_without_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The pairs of all six shapes, split so that nothing tested on was seen in training.
+
+    Each split is written to a directory of its own, for :func:`read_split`, and
+    its row count is printed.
+    """
+    out = split_without_leaks(mixed_source_pairs(spark, tables)).select(
+        "position", "source", "row_id", "prompt", "chosen", "rejected", "group_id", "split")
+    root = out_path(spark, "splits")
+    for name in ("train", "test"):
+        some = out.where(F.col("split") == name)
+        some.write.mode("overwrite").parquet(split_path(root, "mixed_pairs", name))
+        print(f"mixed pairs: {name}: {some.count()} rows")
+    return out
+
+
 def prepare_pairs_dispatch(spark: SparkSession, tables: str) -> DataFrame:
     """The entry point for the rated source without a cap, written as a table."""
     return prepare_pairs(spark, source="rated", cap=None, tables=tables,
