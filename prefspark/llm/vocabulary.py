@@ -58,10 +58,10 @@ class WordEncoder(dict):
 
     def learn(self, words: list[str]) -> None:
         """Encode the words not met before, many in one call of the library."""
-        new = [w for w in words if w not in self]
+        new = [w for w in dict.fromkeys(words) if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
-            new = words
+            new = list(dict.fromkeys(words))
         mark, number = self._mark
         odd = [w for w in new if _UNMARKED.search(w)]
         alone = self._tokenizer.encode_batch_fast([self._lead + w for w in odd], add_special_tokens=False)
@@ -86,7 +86,10 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null and empty texts have none."""
-        return self.encode_all([text])[0]
+        if not text or self._lead and _RUN.search(text):
+            return self.encode_all([text])[0]
+        head, words = self._parts(text)
+        return head + b"".join(map(self.__getitem__, words))
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each whole text; new words of all are encoded together."""
