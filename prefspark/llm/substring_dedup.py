@@ -205,8 +205,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "band", "passage", F.count("*").over(band).alias("size"), F.count("owner").over(band).alias("owned"),
         F.min("owner").over(band).alias("low"), F.max("owner").over(band).alias("high")).where(
         "size > 1 AND (owned < size OR low != high)").select("band", "passage", "size"), "met")
-    wanted = once.join(met.select("passage").distinct(), "passage").groupBy("first.id").agg(
-        F.collect_list("first.start").alias("starts"))
+    # Stored first, so that its size is known and a small one spares the texts a shuffle.
+    wanted = scratch.keep(once.join(met.select("passage").distinct(), "passage").groupBy("first.id").agg(
+        F.collect_list("first.start").alias("starts")), "wanted")
     shingled = source.join(wanted, "id").select("text", "starts").mapInPandas(
         look_up, "passage long, shingles binary").dropDuplicates(["passage"])
     dealt = met.withColumn("tiles", F.ceil(F.col("size") / TILE).cast("int")).join(shingled, "passage").withColumn(
