@@ -79,9 +79,9 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, tables: str) -> DataFrame:
-    """How much like the documents labelled good each document reads."""
+    """How much like the documents labelled good each document reads, word after word."""
     good = table(spark, tables, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
-    return cross_entropy_difference(table(spark, tables, "documents"), good)
+    return cross_entropy_difference(table(spark, tables, "documents"), good, order=2)
 
 
 def masked_token_counts(spark: SparkSession, tables: str) -> DataFrame:

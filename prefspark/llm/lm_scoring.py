@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prefspark.llm.scratch import Scratch
@@ -15,9 +15,9 @@ from prefspark.llm.words import lower_words
 
 #: Occurrences that every n-gram of the vocabulary has besides those counted.
 SMOOTHING = 5.0
-#: N-grams with at least one in so many of all occurrences, which can't be more
-#: than this many, are sent to every task instead of being joined by their key.
-FREQUENT = 10_000
+#: N-grams found in at least one in so many of all places, about, are sent to every
+#: task; the others are brought together by their key. Places tried to tell them apart.
+FREQUENT, TRIED = 10_000, 300_000
 
 
 def ngram_counts(text: str | None, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +35,13 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, key: str = "doc
                              text: str = "text", order: int = 1) -> DataFrame:
     """Score every document by how much better a target model predicts it.
 
-    Both are n-gram models over the n-grams of the whole corpus. The background
+    Both are models of ``order`` words in a row, over those of the whole corpus. The background
     model counts all documents, the target model those whose keys are in
     ``target``, and the background's counts are scaled to the target's size, so
     both are smoothed alike. A document's own n-grams are taken out of both
     models before they score it, so one that the target holds has no advantage.
-    N-grams are counted one by one in a table that grows with the corpus, to
-    which each document's distinct ones are joined; no task holds a whole model.
+    Every n-gram is counted: each document's distinct ones move once, to where
+    all of their kind are counted and scored; no task holds a whole model.
 
     Returns the key, ``n_words``, ``target_loss`` and ``background_loss`` per
     word, and ``score``, their difference: the lower, the closer to the target.
@@ -60,45 +60,52 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, key: str = "doc
             n = np.concatenate([counts for _, counts in found] or [np.empty(0, np.int64)])
             rows = pd.DataFrame({
                 "row": np.repeat(batch["row"].to_numpy(), sizes), "n": n,
-                "gram": pd.array(np.concatenate([values for values, _ in found] or [n]), "Int64"),
-                "near": np.where(np.repeat(batch["picked"].to_numpy(bool), sizes), n, 0)})
+                "gram": pd.array(np.concatenate([values for values, _ in found] or [n]), "Int64")})
             # One row more for each document, so that those without words stay.
-            heads = pd.DataFrame({"row": batch["row"], "id": batch["id"], "n": [int(c.sum()) for _, c in found],
-                                  "near": batch["picked"].astype("int64")})
-            yield pd.concat([heads, rows], ignore_index=True)[["row", "id", "gram", "n", "near"]]
-
-    grams = scratch.keep(docs.select(docs[key].alias("id"), docs[text].alias("text")).join(
-        wanted, F.col("id") == F.col("chosen"), "left").select(
-        F.monotonically_increasing_id().alias("row"), "id", "text", F.col("chosen").isNotNull().alias("picked")
-    ).mapInPandas(read, f"row long, id {kind}, gram long, n int, near int"), "grams")
-    found, heads = grams.where("gram IS NOT NULL"), grams.where("gram IS NULL")
-    counted = scratch.keep(found.groupBy("gram").agg(
-        F.sum("near").alias("all_near"), F.sum("n").alias("all_far")), "counts")
-    size, near, far = (value or 0 for value in counted.agg(F.count("*"), F.sum("all_near"), F.sum("all_far")).first())
+            heads = pd.DataFrame({"row": batch["row"], "id": batch["id"], "n": [int(c.sum()) for _, c in found]})
+            yield pd.concat([heads, rows], ignore_index=True)[["row", "id", "gram", "n"]]
+
+    grams = scratch.keep(docs.select(
+        F.monotonically_increasing_id().alias("row"), docs[key].alias("id"), docs[text].alias("text")
+    ).mapInPandas(read, f"row long, id {kind}, gram long, n int"), "grams")
+    # Which documents the target holds travels as one bit each, so that no text has to move.
+    marks = F.broadcast(scratch.keep(grams.where("gram IS NULL").join(
+        wanted, F.col("id") == F.col("chosen"), "left_semi").groupBy(F.expr("shiftright(row, 6)").alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(row & 63))")).alias("marks")), "marks"))
+    marked = grams.join(marks, F.expr("shiftright(row, 6)") == F.col("block"), "left").select(
+        "row", "id", "gram", "n", F.expr("if(shiftright(marks, int(row & 63)) & 1 = 1, n, 0)").alias("near"))
+    found, heads = marked.where("gram IS NOT NULL"), marked.where("gram IS NULL")
+    near, far = (value or 0 for value in heads.agg(F.sum("near"), F.sum("n")).first())
     scale = near / far if near else 1.0
+    share = min(1.0, TRIED / max(1, places := grams.count()))
+    tried = found.select("gram").sample(share, 0).groupBy("gram").agg(F.count("*").alias("seen")).where(
+        F.col("seen") >= max(2.0, share * places / FREQUENT))
+    frequent = scratch.keep(found.join(F.broadcast(tried), "gram").groupBy("gram").agg(
+        F.sum("near").alias("all_near"), F.sum("n").alias("all_far")), "frequent")
 
-    def sums(rows: DataFrame) -> DataFrame:
+    def losses_of(rows: DataFrame, new: Column) -> DataFrame:
         def loss(count: Column) -> Column:
-            return F.sum(-F.log(count + SMOOTHING) * F.col("n"))
+            return -F.log(count + SMOOTHING) * F.col("n")
 
-        return rows.groupBy("row").agg(
-            loss(F.col("all_near") - F.col("near")).alias("near_loss"),
-            loss((F.col("all_far") - F.col("n")) * scale).alias("far_loss"))
+        return rows.select("row", loss(F.col("all_near") - F.col("near")).alias("near_loss"),
+                           loss((F.col("all_far") - F.col("n")) * scale).alias("far_loss"), new.alias("new"))
 
-    often = F.col("all_far") * FREQUENT >= far
-    frequent, rare = F.broadcast(counted.where(often)), counted.where(~often)
-    losses = sums(found.join(frequent, "gram")).unionByName(
-        sums(found.join(frequent, "gram", "left_anti").join(rare, "gram"))).groupBy("row").agg(
-        F.sum("near_loss").alias("near_loss"), F.sum("far_loss").alias("far_loss"))
+    alike = Window.partitionBy("gram")
+    rare = found.select("row", "gram", "n", "near").join(F.broadcast(frequent), "gram", "left_anti").withColumns({
+        "all_near": F.sum("near").over(alike), "all_far": F.sum("n").over(alike), "first": F.min("row").over(alike)})
+    losses = scratch.keep(losses_of(found.join(F.broadcast(frequent), "gram"), F.lit(0)).unionByName(
+        losses_of(rare, (F.col("first") == F.col("row")).cast("int"))).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in ("near_loss", "far_loss", "new")]), "losses")
+    size = frequent.count() + (losses.agg(F.sum("new")).first()[0] or 0)
 
     def per_word(of_words: str, total: Column) -> Column:
         return F.when(F.col("n") > 0, F.col(of_words) / F.col("n") + F.log(total + SMOOTHING * size))
 
     scores = heads.join(losses, "row", "left").select(
         F.col("id").alias(key), F.col("n").cast("long").alias("n_words"),
-        per_word("near_loss", near - F.when(F.col("near") > 0, F.col("n")).otherwise(0)).alias("target_loss"),
+        per_word("near_loss", near - F.col("near")).alias("target_loss"),
         per_word("far_loss", (far - F.col("n")) * scale).alias("background_loss"))
     stored = scratch.keep(scores.withColumn("score", F.col("target_loss") - F.col("background_loss")), "scores")
-    scratch.drop("grams")
-    scratch.drop("counts")
+    for name in ("grams", "marks", "frequent", "losses"):
+        scratch.drop(name)
     return stored

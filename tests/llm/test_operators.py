@@ -18,7 +18,7 @@ import corpus_pipeline
 from prefspark.llm.decontamination import contaminated_passages
 from prefspark.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from prefspark.llm.html_text import main_text
-from prefspark.llm.jobs import vocabulary_file
+from prefspark.llm.jobs import target_likeness, vocabulary_file
 from prefspark.llm.language_id import identify_languages, keep_identified
 from prefspark.llm.lm_scoring import cross_entropy_difference
 from prefspark.llm.packing import pack_documents
@@ -153,6 +153,18 @@ def test_scores_count_every_ngram_but_the_documents_own(spark, order):
             assert found[i][column] == pytest.approx(sum(loss) / 1050)
 
 
+def test_target_likeness_tells_texts_of_the_same_words_apart(spark, scratch_dir):
+    """Made-up texts: the good ones count up, the others count the same words down."""
+    up = [f"w{i}" for i in range(40)]
+    texts = [" ".join((up[k % 40:] + up[:k % 40])[::1 if k % 2 else -1]) for k in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(k, k % 2, 0) for k in range(30)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch_dir}/labels.parquet")
+    found = {r["doc_id"]: r["score"] for r in target_likeness(spark, scratch_dir).collect()}
+    assert max(found[k] for k in range(31, 60, 2)) < min(found[k] for k in range(30, 60, 2)) - 0.1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
     with open(vocabulary_file(name), encoding="utf-8") as file:
