@@ -11,8 +11,9 @@ The score joins every prompt token with every reply token: tokens are hashed to
 pair of slots, plus one per reply slot alone. A policy so has the same size
 whatever the vocabulary and the number of pairs.
 
-Each step is one pass over stored token ids. Tasks turn their pairs into two
-matrices a batch and send one gradient, summed further on the way to the driver,
+Each step is one pass over stored token ids. Of short pairs, tasks touch only the
+weights that their tokens join; long ones they turn into two matrices a batch.
+Each task sends one gradient, summed further on the way to the driver,
 where the weights are updated. Gradient terms are whole numbers, so their sum,
 and with it the policy, doesn't depend on how the pairs are spread over tasks.
 """
@@ -37,8 +38,10 @@ from prefspark.operators.tokens import tokenize_pairs
 SLOTS = 512
 #: Features and the share of a pair that is still to be learned, in whole steps.
 _FEATURE_STEPS, _SHARE_STEPS = 256, 65536
-#: Pairs a task turns into matrices at once; rows of weights that travel together.
+#: Pairs a task takes at once; rows of weights that travel together.
 _ROWS, _LINES = 1024, 64
+#: Products of prompt and reply tokens up to which a pair is faster without matrices.
+_SHORT = 2000
 _IDS = ("prompt_input_ids", "chosen_input_ids", "rejected_input_ids")
 #: Policies that one run can train, as each has a bit in ``trains``.
 MAX_POLICIES = 62
@@ -66,8 +69,9 @@ def policy_tokens(pairs: DataFrame, vocab: DataFrame, key: list[str], carry: lis
     none = F.array().cast("array<int>")
     # One task per core, so that few gradients travel.
     tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    return materialized(ids.withColumns({c: F.array_distinct(F.coalesce(c, none)) for c in _IDS}).repartition(
-        tasks, *key))
+    stored = ids.withColumns({c: F.array_distinct(F.coalesce(c, none)) for c in _IDS}).repartition(tasks, *key)
+    # Rows of the same policies lie together, so that a batch holds few policies.
+    return materialized(stored.sortWithinPartitions("trains") if "trains" in stored.columns else stored)
 
 
 def _side(column: pa.ListArray, seed: int) -> np.ndarray:
@@ -84,19 +88,71 @@ def _side(column: pa.ListArray, seed: int) -> np.ndarray:
     return np.bincount(place, weight * sign, len(sizes) * SLOTS).reshape(-1, SLOTS)
 
 
-def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Prompts, with a last slot that is always set, and chosen minus rejected replies."""
-    for i in range(0, len(batch), _ROWS):
-        # Taken, not sliced, so that the lists' offsets start at zero.
-        some = pa.RecordBatch.from_arrays(
-            [c.take(pa.array(range(i, min(i + _ROWS, len(batch))))) for c in batch.columns], batch.schema.names)
-        prompt, chosen, rejected = (some.column(c) for c in _IDS)
-        left = np.column_stack([_side(prompt, 1), np.full(len(some), float(_FEATURE_STEPS))])
-        yield some, left, _side(chosen, 2) - _side(rejected, 2)
+@dataclass(frozen=True)
+class _Matrices:
+    """Features of long pairs: prompts, with a last slot that is always set, and chosen minus rejected replies."""
+
+    left: np.ndarray
+    right: np.ndarray
+
+    def where(self, used: np.ndarray) -> _Matrices:
+        return _Matrices(self.left[used], self.right[used])
 
+    def log_ratios(self, weights: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.left @ weights, self.right) / _FEATURE_STEPS**2
 
-def _log_ratios(left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left @ weights, right) / _FEATURE_STEPS**2
+    def total(self, share: np.ndarray) -> np.ndarray:
+        return self.left.T @ (self.right * share[:, None])
+
+
+@dataclass(frozen=True)
+class _Products:
+    """Features of short pairs: the few weights that each uses, by their place, and how much it uses them."""
+
+    place: np.ndarray
+    value: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, left: np.ndarray, right: np.ndarray) -> _Products:
+        prompt, reply = np.flatnonzero(left), np.flatnonzero(right)
+        slots = np.bincount(prompt // (SLOTS + 1), minlength=len(left))
+        row = reply // SLOTS
+        # Each slot of the replies meets all slots of its prompt.
+        times = slots[row]
+        at = np.arange(times.sum()) + np.repeat((np.cumsum(slots) - slots)[row] - np.cumsum(times) + times, times)
+        line = (prompt % (SLOTS + 1) * SLOTS).astype(np.int32)
+        return cls(line[at] + np.repeat((reply % SLOTS).astype(np.int32), times),
+                   left.ravel()[prompt][at] * np.repeat(right.ravel()[reply], times),
+                   np.bincount(row, times, len(left)).astype(np.int64))
+
+    def where(self, used: np.ndarray) -> _Products:
+        kept = np.repeat(used, self.sizes)
+        return _Products(self.place[kept], self.value[kept], self.sizes[used])
+
+    def log_ratios(self, weights: np.ndarray) -> np.ndarray:
+        found, some = np.zeros(len(self.sizes)), self.sizes > 0
+        if some.any():
+            starts = (np.cumsum(self.sizes) - self.sizes)[some]
+            found[some] = np.add.reduceat(weights.ravel()[self.place] * self.value, starts)
+        return found / _FEATURE_STEPS**2
+
+    def total(self, share: np.ndarray) -> np.ndarray:
+        return np.bincount(self.place, self.value * np.repeat(share, self.sizes), (SLOTS + 1) * SLOTS).reshape(-1, SLOTS)
+
+
+def _features(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, _Products | _Matrices]]:
+    """All rows of a batch and their features, short pairs apart from long ones."""
+    prompt, chosen, rejected = (np.diff(batch.column(c).offsets.to_numpy()).astype(np.int64) for c in _IDS)
+    short = (prompt + 1) * (chosen + rejected) <= _SHORT
+    for kind, rows in ((_Products.of, np.flatnonzero(short)), (_Matrices, np.flatnonzero(~short))):
+        for i in range(0, len(rows), _ROWS):
+            # Taken, not sliced, so that the lists' offsets start at zero.
+            some = pa.RecordBatch.from_arrays(
+                [c.take(pa.array(rows[i:i + _ROWS])) for c in batch.columns], batch.schema.names)
+            prompt, chosen, rejected = (some.column(c) for c in _IDS)
+            left = np.column_stack([_side(prompt, 1), np.full(len(some), float(_FEATURE_STEPS))])
+            yield some, kind(left, _side(chosen, 2) - _side(rejected, 2))
 
 
 def _gradients(pairs: DataFrame, weights: Broadcast, beta: float) -> np.ndarray:
@@ -106,16 +162,16 @@ def _gradients(pairs: DataFrame, weights: Broadcast, beta: float) -> np.ndarray:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((count, SLOTS + 1, SLOTS), np.int64)
         for batch in batches:
-            for some, left, right in _matrices(batch):
+            for some, features in _features(batch):
                 trains = some.column("trains").to_numpy()
                 for policy in range(count):
                     used = (trains >> policy & 1).astype(bool)
                     if used.any():
-                        a, b = left[used], right[used]
-                        z = np.clip(beta * _log_ratios(a, b, weights.value[policy]), -700, 700)
+                        own = features if used.all() else features.where(used)
+                        z = np.clip(beta * own.log_ratios(weights.value[policy]), -700, 700)
                         share = np.round(_SHARE_STEPS / (1 + np.exp(z)))
                         # Below 2 ** 53, so exact in any order.
-                        total[policy] += (a.T @ (b * share[:, None])).astype(np.int64)
+                        total[policy] += own.total(share).astype(np.int64)
         yield from packed({(p, i): total[p, i:i + _LINES] for p in range(count) for i in range(0, SLOTS + 1, _LINES)})
 
     def packed(parts: dict) -> Iterator[pa.RecordBatch]:
@@ -134,7 +190,7 @@ def _gradients(pairs: DataFrame, weights: Broadcast, beta: float) -> np.ndarray:
 
     schema = "policy int, line int, part binary"
     found = np.zeros((count, SLOTS + 1, SLOTS))
-    for row in pairs.select("trains", *_IDS).mapInArrow(read, schema).repartition(
+    for row in pairs.where("trains != 0").select("trains", *_IDS).mapInArrow(read, schema).repartition(
             "policy", "line").mapInArrow(add, schema).collect():
         part = np.frombuffer(row["part"]).reshape(-1, SLOTS)
         found[row["policy"], row["line"]:row["line"] + len(part)] = part
@@ -180,8 +236,8 @@ def policy_margins(pairs: DataFrame, weights: np.ndarray, beta: float) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, left, right in _matrices(batch):
-                found = np.column_stack([beta * _log_ratios(left, right, w) for w in sent.value])
+            for some, features in _features(batch):
+                found = np.column_stack([beta * features.log_ratios(w) for w in sent.value])
                 ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * found.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [*(some.column(c) for c in kept), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))],

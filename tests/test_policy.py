@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from prefspark.operators import policy
 from prefspark.operators.policy import (
     PolicySettings, load_policy, policy_margins, policy_tokens, save_policies, train_policies)
 from prefspark.plans import policies
@@ -138,3 +140,20 @@ def test_saved_policy_is_unchanged(spark, scratch_dir):
     matrix = np.random.default_rng(1).normal(size=(513, 512))
     save_policies(spark, {"a": matrix}, scratch_dir)
     assert np.array_equal(load_policy(spark, f"{scratch_dir}/a"), matrix)
+
+
+def test_short_pairs_use_only_the_weights_their_tokens_join():
+    """Made-up ids: a short pair, equal replies, an empty pair and a long pair."""
+    ids = [([1, 2, 3], [4, 5], [5, 6, 7]), ([1], [8, 9], [9, 8]), ([], [], []), (range(128), range(300), range(300, 600))]
+    batch = pa.RecordBatch.from_arrays([pa.array([list(r[i]) for r in ids], pa.list_(pa.int32())) for i in range(3)],
+                                       ["prompt_input_ids", "chosen_input_ids", "rejected_input_ids"])
+    (few, short), (_, long) = policy._features(batch)
+    assert len(few) == 3 and len(long.left) == 1
+    assert 0 < short.sizes[0] <= 4 * 5 and not short.sizes[1:].any()
+    weights, share = np.random.default_rng(3).normal(size=(513, 512)), np.array([5.0, 7.0, 9.0])
+    left = np.column_stack([policy._side(few.column(0), 1), np.full(3, 256.0)])
+    dense = policy._Matrices(left, policy._side(few.column(1), 2) - policy._side(few.column(2), 2))
+    assert np.allclose(short.log_ratios(weights), dense.log_ratios(weights)) and not short.log_ratios(weights)[1:].any()
+    assert np.array_equal(short.total(share), dense.total(share))
+    used = np.array([False, True, True])
+    assert not short.where(used).total(share[used]).any()
