@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prefspark.llm.scratch import Scratch
+
 #: Slots that letter trigrams are hashed to; a model row holds one float each.
 SLOTS = 1 << 13
 #: Languages whose models are spread out or counted at once, and texts that are compared with them.
@@ -91,8 +93,9 @@ def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text"
                        (null if suffix is None else suffix).alias("suffix"), host.alias("host"),
                        F.when(host.rlike(r"\..+\."), F.regexp_replace(host, r"^[^.]+\.", "")).otherwise(
                            host).alias("domain"))
-    seen = rows.where("declared IS NOT NULL").groupBy("declared", "suffix", "host", "domain").agg(
-        F.count("*").alias("n"))
+    scratch, place = Scratch(docs.sparkSession), ["suffix", "host", "domain"]
+    places = scratch.keep(rows.groupBy("declared", *place).agg(F.count("*").alias("n")), "places")
+    seen = places.where("declared IS NOT NULL")
     totals = dict(map(tuple, seen.groupBy("declared").agg(F.sum("n")).collect()))
     languages = sorted(totals)
     at = {code: i for i, code in enumerate(languages)}
@@ -182,10 +185,16 @@ def identify_languages(docs: DataFrame, carry: Sequence[str], text: str = "text"
                         languages[int(np.argmax(told))]))
         return pd.DataFrame(out, columns=["language", "confidence", "text_language"])
 
-    for by in ("suffix", "host", "domain"):
-        rows = rows.join(_counts(seen, by), by, "left")
-    found = rows.select("row", decide("text", "declared", *[
-        f"{by}_{kind}" for by in ("suffix", "host", "domain") for kind in ("codes", "counts")]).alias("found"))
+    # The counts are brought together by place first, and stored, so that their size is known:
+    # the texts stay where they are if it is small, and move once, not for each kind, if not.
+    known = places.select(*place).distinct()
+    for by in place:
+        known = known.join(_counts(seen, by), by, "left")
+    levels = [f"{by}_{kind}" for by in place for kind in ("codes", "counts")]
+    known = scratch.keep(known.select(*[F.col(c).alias(f"at_{c}") for c in place], *levels), "counts")
+    scratch.drop("places")
+    found = rows.join(known, [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in place], "left").select(
+        "row", decide("text", "declared", *levels).alias("found"))
     return found.select("row.*", "found.*")
 
 

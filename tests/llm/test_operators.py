@@ -125,6 +125,25 @@ def test_every_declared_language_has_a_model(spark):
     assert len(found) == 450 and all(r["language"] == r["text_language"] == r["code"] for r in found)
 
 
+def test_language_counts_move_texts_once_at_most(spark, capsys):
+    """Made-up pages of two sites, with tables too large to send to every task."""
+    rows = [(i, text, code if i % 3 else None, f"{'ab'[i % 2]}.{site}.com", f"com/{code}" if i % 4 else None)
+            for i in range(40) for code, text, site in (("de", "der die und nicht", "x"), ("en", "the of and with", "y"))]
+    frame = spark.createDataFrame(rows, "id int, text string, told string, host string, suffix string")
+    found = []
+    for limit in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            pages = identify_languages(frame, ["id", "host"], "text", frame["told"], frame["suffix"], frame["host"])
+            pages.explain()
+            found.append((capsys.readouterr().out.count("Exchange hashpartitioning"), sorted(pages.drop("confidence").collect())))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    (none, small), (moved, large) = found
+    assert none == 0 and moved == 2 and small == large
+    assert all(r["language"] == ("de" if ".x." in r["host"] else "en") for r in small)
+
+
 def test_scores_rank_unseen_target_texts_first(spark):
     """Two made-up styles; only some of the first style's documents are shown as the target."""
     rows = [(i, " ".join(RNG.choices(WORDS[:200] if i % 2 else WORDS[100:400], k=80))) for i in range(200)]
