@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,8 @@ from prefspark.llm.vocabulary import WordEncoder, encoder, send_vocabulary
 
 #: Characters in a leaf, about; leaves end before white space.
 LEAF = 256
+#: Texts whose leaves are counted together.
+TOGETHER = 500
 
 _BREAK = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -32,20 +35,33 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, words: WordEncoder) -> TokenTree:
-        words.learn(text.split(" "))
-        cuts, start = [0], 0
-        while found := _BREAK.search(text, start + LEAF):
-            start = found.start()
-            cuts.append(start)
-        ends = [*cuts[1:], len(text)]
-        width = 1 << max(0, len(cuts) - 1).bit_length()
-        sums = np.zeros((2, 2 * width), np.int64)
-        sums[0, width:width + len(cuts)] = np.subtract(ends, cuts)
-        sums[1, width:width + len(cuts)] = [len(words.encode(text[s:e])) // 4
-                                            for s, e in zip(cuts, ends, strict=True)]
-        for i in range(width - 1, 0, -1):
-            sums[:, i] = sums[:, 2 * i] + sums[:, 2 * i + 1]
-        return cls(sums)
+        return cls.build_all([text], words)[0]
+
+    @classmethod
+    def build_all(cls, texts: Sequence[str], words: WordEncoder) -> list[TokenTree]:
+        """One tree for each text; the leaves of all are counted together."""
+        cuts, leaves, trees = [], [], []
+        for text in texts:
+            places, start = [0], 0
+            while found := _BREAK.search(text, start + LEAF):
+                start = found.start()
+                places.append(start)
+            places.append(len(text))
+            cuts.append(places)
+            leaves += [text[s:e] for s, e in pairwise(places)]
+        counts, done = words.count_all(leaves), 0
+        for places in cuts:
+            n = len(places) - 1
+            width = 1 << (n - 1).bit_length()
+            sums = np.zeros((2, 2 * width), np.int64)
+            sums[0, width:width + n] = np.diff(places)
+            sums[1, width:width + n] = counts[done:done + n]
+            done += n
+            while width > 1:
+                sums[:, width // 2:width] = sums[:, width:2 * width:2] + sums[:, width + 1:2 * width:2]
+                width //= 2
+            trees.append(cls(sums))
+        return trees
 
     @property
     def tokens(self) -> int:
@@ -106,9 +122,10 @@ def recount_after_edits(docs: DataFrame, edits: Column, vocabulary: str, carry:
     @F.pandas_udf(schema)
     def recount(texts: pd.Series, changes: pd.Series) -> pd.DataFrame:
         words, out = encoder(sent), []
-        for body, wanted in zip(texts, changes, strict=True):
-            body = body or ""
-            tree = TokenTree.build(body, words)
+        bodies = [body or "" for body in texts]
+        trees = (tree for i in range(0, len(bodies), TOGETHER)
+                 for tree in TokenTree.build_all(bodies[i:i + TOGETHER], words))
+        for body, tree, wanted in zip(bodies, trees, changes, strict=True):
             before, encoded = tree.tokens, 0
             wanted = [] if wanted is None else sorted(wanted, key=lambda e: -e["start"])
             for change in wanted:
@@ -126,11 +143,15 @@ def recount_after_edits(docs: DataFrame, edits: Column, vocabulary: str, carry:
 def masking_edits(text: Column) -> Column:
     """Edits that replace e-mail addresses and long digit groups by a placeholder."""
     kind = "array<struct<start: long, end: long, new: string>>"
-    personal = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\d[\d ()./-]{6,}\d")
+    number = r"\+?\d[\d ()./-]{6,}\d"
+    numbers, personal = re.compile(number), re.compile(rf"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|{number}")
+
+    def matches(body: str) -> Iterator[re.Match]:
+        return (personal if "@" in body else numbers).finditer(body)
 
     @F.pandas_udf(kind)
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": m.start(), "end": m.end(), "new": "<masked>"}
-                           for m in personal.finditer(body or "")] for body in texts], dtype=object)
+                           for m in matches(body or "")] for body in texts], dtype=object)
 
     return find(text)

@@ -195,6 +195,41 @@ def test_encoder_equals_the_library(name):
         assert words.encode(text) == np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cut_texts_have_the_ids_of_whole_ones(name):
+    """Made-up texts of white space, signs and letters in any order, many at once."""
+    parts = ["a", "The", "'s", "'", "'T", " ", "  ", "\n", "\n\n", "\t", "\r\n", "é", "漢", "42", "²", ",", "!?", "\xa0",
+             "\u2003", "\u3000", "\x00", "\x1c", "Σ", "\u0300", "“", "ấ", "_", "\x85", "<|endoftext|>"]
+    texts = ["".join(RNG.choices(parts, k=RNG.randrange(20))) for _ in range(5000)]
+    with open(vocabulary_file(name), encoding="utf-8") as file:
+        words = WordEncoder(file.read())
+    library = Tokenizer.from_file(vocabulary_file(name))
+    library.encode_special_tokens = True
+    ids = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode_all(texts) == [np.array(i, "<u4").tobytes() for i in ids]
+    assert words.count_all([None, *texts]) == [0, *map(len, ids)]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    """Made-up texts that repeat ten long words before other signs."""
+    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        words = WordEncoder(file.read())
+    library, seen = words._tokenizer, []
+
+    class Listening:
+        def encode_batch_fast(self, texts, **settings):
+            seen.extend(texts)
+            return library.encode_batch_fast(texts, **settings)
+
+        def encode(self, text, **settings):
+            seen.append(text)
+            return library.encode(text, **settings)
+
+    words._tokenizer = Listening()
+    words.encode_all([" ".join(f" {c * 30}{sign}" for c in "abcdefghij") for sign in ",.;:!?\n-"])
+    assert sum(map(len, seen)) < 600
+
+
 def test_packing_and_token_files(spark, docs, scratch_dir):
     pieces = pack_documents(docs, vocabulary_file("word_bpe_49k.json"), 2).collect()
     for i in range(len(TEXTS)):
