@@ -57,7 +57,9 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         run = np.concatenate(([True], np.diff(at) > 1)) if len(at) else np.empty(0, bool)
         place = np.arange(len(at))
         at = at[(place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0]
-        used, number = np.unique(rule[at], return_inverse=True)
+        rule = rule[at]
+        found = np.bincount(rule, minlength=len(chosen)) > 0
+        used, number = np.flatnonzero(found), (np.cumsum(found) - 1)[rule]
         left = (chosen[used] >> shift).astype(np.uint32)
         right = (chosen[used] & wide((1 << int(shift)) - 1)).astype(np.uint32)
         sizes = np.concatenate((np.ones(base, np.int64), lengths))

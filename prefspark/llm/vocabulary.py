@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 #: Pieces a Python worker remembers before it starts anew, and pieces encoded as one string.
 REMEMBERED, CALL = 500_000, 200
 #: Characters of the texts that are cut into pieces at once.
-TOGETHER = 2_000_000
+TOGETHER = 4_000_000
 
 #: Unicode white space, which no word of these vocabularies has inside.
 _SPACE = (r"\t-\r \x85\xa0"
@@ -68,6 +69,10 @@ def cut_places(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _joined(ids: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint32), *ids])
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, piece by piece.
 
@@ -80,12 +85,21 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         bare, spaced = self._ids(["b", " b"])
-        self._mark = " ² " if np.array_equal(bare, spaced) else "\n"
+        drops_space = np.array_equal(bare, spaced)
+        self._mark = " ² " if drops_space else "\n"
+        self._begins = None if drops_space else self._tokens_with_space()
         self._mark_id = self._ids([f"a{self._mark}"])[0][-1]
         self._forget()
 
+    def _tokens_with_space(self) -> np.ndarray:
+        """Which ids begin with a space."""
+        names, space = self._tokenizer.get_vocab(), self._tokenizer.id_to_token(self._ids([" "])[0].item())
+        begins = np.zeros(max(names.values()) + 1, bool)
+        begins[[number for name, number in names.items() if name.startswith(space)]] = True
+        return begins
+
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        self._numbers: dict[str, int] = {}
         self._known = np.empty(0, np.uint32)
         self._starts = self._counts = np.empty(0, np.int64)
 
@@ -94,25 +108,32 @@ class WordEncoder:
         return [np.array(found.ids, np.uint32) for i in range(0, len(texts), 50)
                 for found in self._tokenizer.encode_batch_fast(texts[i:i + 50], add_special_tokens=False)]
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, many in one string."""
-        plain, odd = [], []
+        spaced, plain, odd = [], [], []
         for piece in pieces:
-            text = piece.decode()
-            (plain if _PLAIN.fullmatch(text) else odd).append((piece, text))
-        joined = [self._mark.join([text for _, text in plain[i:i + CALL]]) + self._mark
-                  for i in range(0, len(plain), CALL)]
-        ids = np.concatenate([np.empty(0, np.uint32), *self._ids(joined)])
-        ends = np.flatnonzero(ids == self._mark_id)
+            if not _PLAIN.fullmatch(piece):
+                odd.append(piece)
+            elif self._begins is not None and piece[0] == " ":
+                spaced.append(piece)
+            else:
+                plain.append(piece)
+        # Words whose first token holds the space before them need no mark between them.
+        first = _joined(self._ids(["".join(spaced[i:i + CALL]) for i in range(0, len(spaced), CALL)]))
+        begins = np.flatnonzero(self._begins[first]) if spaced else np.empty(0, np.int64)
+        marked = _joined(self._ids([self._mark.join(plain[i:i + CALL]) + self._mark
+                                    for i in range(0, len(plain), CALL)]))
+        ends = np.flatnonzero(marked == self._mark_id)
         starts = np.concatenate(([0], ends + 1))[:-1]
-        alone = self._ids([text for _, text in odd])
+        alone = self._ids(odd)
         sizes = np.array([len(i) for i in alone], np.int64)
-        self._numbers.update(zip([piece for piece, _ in plain + odd],
-                                 range(len(self._numbers), len(self._numbers) + len(pieces)), strict=True))
-        self._starts = np.concatenate((self._starts, len(self._known) + starts,
-                                       len(self._known) + len(ids) + np.cumsum(sizes) - sizes))
-        self._counts = np.concatenate((self._counts, ends - starts, sizes))
-        self._known = np.concatenate((self._known, ids, *alone))
+        self._numbers.update(zip(spaced + plain + odd, range(len(self._numbers), len(self._numbers) + len(pieces)),
+                                 strict=True))
+        before = len(self._known)
+        self._starts = np.concatenate((self._starts, before + begins, before + len(first) + starts,
+                                       before + len(first) + len(marked) + np.cumsum(sizes) - sizes))
+        self._counts = np.concatenate((self._counts, np.diff(begins, append=len(first)), ends - starts, sizes))
+        self._known = np.concatenate((self._known, first, marked, *alone))
 
     def _numbered(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of each piece of the texts in a row, and how many pieces lie before each text's end."""
@@ -123,14 +144,16 @@ class WordEncoder:
         starts = cut_places(raw, ends)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(raw)).astype(np.int64)), content]).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        new = [piece for piece in distinct if piece not in self._numbers]
+        distinct = pieces.dictionary.cast(pa.large_string()).to_pylist()
+        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
         if len(self._numbers) + len(new) > REMEMBERED:
             self._forget()
-            new = distinct
-        if new:
-            self._learn(new)
-        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+            new = np.arange(len(distinct))
+        if len(new):
+            unknown = [distinct[i] for i in new.tolist()]
+            self._learn(unknown)
+            numbers[new] = [self._numbers[piece] for piece in unknown]
         return numbers[pieces.indices.to_numpy()], np.searchsorted(starts, ends)
 
     def _groups(self, texts: Sequence[str | None]) -> Iterator[list[str]]:

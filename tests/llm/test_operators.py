@@ -210,8 +210,8 @@ def test_cut_texts_have_the_ids_of_whole_ones(name):
     assert words.count_all([None, *texts]) == [0, *map(len, ids)]
 
 
-def test_a_word_is_encoded_once_whatever_follows_it():
-    """Made-up texts that repeat ten long words before other signs."""
+def encoded_strings(texts):
+    """What the library is given to encode some texts."""
     with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         words = WordEncoder(file.read())
     library, seen = words._tokenizer, []
@@ -226,10 +226,21 @@ def test_a_word_is_encoded_once_whatever_follows_it():
             return library.encode(text, **settings)
 
     words._tokenizer = Listening()
-    words.encode_all([" ".join(f" {c * 30}{sign}" for c in "abcdefghij") for sign in ",.;:!?\n-"])
+    words.encode_all(texts)
+    return seen
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    """Made-up texts that repeat ten long words before other signs."""
+    seen = encoded_strings([" ".join(f" {c * 30}{sign}" for c in "abcdefghij") for sign in ",.;:!?\n-"])
     assert sum(map(len, seen)) < 600
 
 
+def test_words_behind_a_space_are_encoded_without_marks():
+    assert sorted("".join(encoded_strings([" one two three", " two four"])).split(" ")) == [
+        "", "four", "one", "three", "two"]
+
+
 def test_packing_and_token_files(spark, docs, scratch_dir):
     pieces = pack_documents(docs, vocabulary_file("word_bpe_49k.json"), 2).collect()
     for i in range(len(TEXTS)):
