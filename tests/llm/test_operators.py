@@ -210,9 +210,9 @@ def test_cut_texts_have_the_ids_of_whole_ones(name):
     assert words.count_all([None, *texts]) == [0, *map(len, ids)]
 
 
-def encoded_strings(texts):
+def encoded_strings(texts, name="byte_bpe_50k.json"):
     """What the library is given to encode some texts."""
-    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+    with open(vocabulary_file(name), encoding="utf-8") as file:
         words = WordEncoder(file.read())
     library, seen = words._tokenizer, []
 
@@ -230,9 +230,10 @@ def encoded_strings(texts):
     return seen
 
 
-def test_a_word_is_encoded_once_whatever_follows_it():
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_follows_it(name):
     """Made-up texts that repeat ten long words before other signs."""
-    seen = encoded_strings([" ".join(f" {c * 30}{sign}" for c in "abcdefghij") for sign in ",.;:!?\n-"])
+    seen = encoded_strings([" ".join(f" {c * 30}{sign}" for c in "abcdefghij") for sign in ",.;:!?\n-"], name)
     assert sum(map(len, seen)) < 600
 
 
